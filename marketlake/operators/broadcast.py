@@ -1,0 +1,16 @@
+"""Broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
+    unmarked and the planner (with adaptive execution) picks a shuffled join.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
