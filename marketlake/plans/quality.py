@@ -166,3 +166,22 @@ def invalid_orders_quarantine(spark: SparkSession, orders: DataFrame, clean_path
     write_quarantine(validate_orders(orders), clean_path, quarantine_path)
     clean = spark.read.parquet(clean_path).withColumn("reason", F.lit(None).cast("string"))
     return clean.unionByName(spark.read.parquet(quarantine_path))
+
+
+# The validated order rows, stated as SQL over the raw orders table.
+INVALID_ORDERS_QUARANTINE_SQL = """
+SELECT *,
+       CASE WHEN order_id IS NULL THEN 'missing_id'
+            WHEN order_purchase_timestamp IS NULL THEN 'missing_purchase'
+            WHEN lower(trim(order_status)) IS NULL OR lower(trim(order_status)) NOT IN (
+                 'delivered', 'shipped', 'canceled', 'unavailable', 'invoiced', 'processing',
+                 'created', 'approved') THEN 'bad_status'
+            WHEN order_delivered_customer_date < order_purchase_timestamp
+                 THEN 'delivered_before_purchase'
+            WHEN order_approved_at < order_purchase_timestamp THEN 'approved_before_purchase'
+       END AS reason
+FROM shop_orders
+WHERE NOT (order_id IS NULL AND customer_id IS NULL AND order_status IS NULL
+           AND order_purchase_timestamp IS NULL AND order_approved_at IS NULL
+           AND order_delivered_carrier_date IS NULL AND order_delivered_customer_date IS NULL
+           AND order_estimated_delivery_date IS NULL)"""

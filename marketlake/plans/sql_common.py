@@ -94,3 +94,29 @@ clean_sellers AS (SELECT DISTINCT * FROM shop_sellers)"""
 def with_ctes(*ctes: str) -> str:
     """A ``WITH`` clause joining the given common table expressions."""
     return "WITH " + ",".join(ctes) + "\n"
+
+# The silver rows: cleaned orders with their metrics, left-joined in turn to
+# customers (only the customer's key kept), payments, items, products, sellers
+# and the category lookup as loaded (not cleaned, document id dropped).
+SILVER = ",".join([ORDER_METRICS, CLEAN_CUSTOMERS, CLEAN_PAYMENTS, CLEAN_ITEMS, CLEAN_PRODUCTS,
+                   CLEAN_SELLERS]) + """,
+silver AS (
+  SELECT pr.product_category_name, o.order_id, o.order_status, o.order_purchase_timestamp,
+         o.order_approved_at, o.order_delivered_carrier_date, o.order_delivered_customer_date,
+         o.order_estimated_delivery_date, o.delivery_lead_time, o.estimated_delivery_time,
+         o.delay_days, c.customer_id, c.customer_unique_id, c.customer_zip_code_prefix,
+         c.customer_city, c.customer_state, p.payment_sequential, p.payment_type,
+         p.payment_installments, p.payment_value, i.order_item_id, i.product_id, i.seller_id,
+         i.shipping_limit_date, i.price, i.freight_value, pr.product_name_length,
+         pr.product_description_length, pr.product_photos_qty, pr.product_weight_g,
+         pr.product_length_cm, pr.product_height_cm, pr.product_width_cm,
+         s.seller_zip_code_prefix, s.seller_city, s.seller_state,
+         t.product_category_name_english
+  FROM order_metrics o
+  LEFT JOIN clean_customers c ON o.customer_id = c.customer_id
+  LEFT JOIN clean_payments p ON o.order_id = p.order_id
+  LEFT JOIN clean_items i ON o.order_id = i.order_id
+  LEFT JOIN clean_products pr ON i.product_id = pr.product_id
+  LEFT JOIN clean_sellers s ON i.seller_id = s.seller_id
+  LEFT JOIN category_translation t ON pr.product_category_name = t.product_category_name
+)"""

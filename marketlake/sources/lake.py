@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlake.functions.dates import year_month
 
@@ -66,9 +66,11 @@ def write_by_purchase_month(df: DataFrame, path: str,
      .partitionBy(PARTITION_COLUMN).parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a month-partitioned table; pass ``schema`` to keep the month as text."""
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_by_purchase_month(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a month-partitioned table of rows of ``schema``, with the month as text.
+
+    A filter on ``purchase_month`` prunes the folders of other months before
+    any file is opened.
+    """
+    full = StructType(schema.fields + [StructField(PARTITION_COLUMN, StringType(), True)])
+    return spark.read.option("basePath", path).schema(full).parquet(path)

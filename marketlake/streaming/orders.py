@@ -9,6 +9,8 @@ failure rewrites exactly the same folder, so no change is lost or doubled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,7 @@ from marketlake.schemas import ORDERS
 
 BATCH = "batch_id"
 EVENT_TIME = "order_purchase_timestamp"
+WATERMARK_TIME = "_event_time"
 
 
 def order_file_stream(spark: SparkSession, source_dir: str, schema: StructType = ORDERS,
@@ -95,16 +98,27 @@ def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_dedupe_within_watermark(stream: DataFrame, output_path: str, checkpoint: str,
-                                  delay: str = "30 days",
+                                  delay: dt.timedelta = dt.timedelta(days=30),
                                   available_now: bool = True) -> StreamingQuery:
     """Drop repeated order rows, keeping duplicate state only within the watermark.
 
-    A repeat that arrives within ``delay`` of event time after its first copy
-    is dropped; state older than the watermark is evicted, so state stays
-    bounded however long the stream runs.
+    A repeat that arrives while its first copy is within ``delay`` of the
+    watermark (the latest purchase time seen minus ``delay``) is dropped;
+    state older than the watermark is evicted, so state stays bounded however
+    long the stream runs.  As with every watermarked stateful operator in
+    Spark, a row whose purchase time is already behind the watermark when it
+    arrives is dropped as late, and so is a row with no purchase time: choose
+    ``delay`` to cover how late exports can arrive.
+
+    Watermarks need a time-zone-aware timestamp, so the time-zone-less
+    purchase time is read as a UTC instant (the session zone is UTC) for the
+    watermark only.
     """
-    deduped = (stream.withWatermark(EVENT_TIME, delay)
-               .dropDuplicatesWithinWatermark())
+    columns = stream.columns
+    timed = stream.withColumn(WATERMARK_TIME, F.col(EVENT_TIME).cast("timestamp"))
+    deduped = (timed.withWatermark(WATERMARK_TIME, f"{int(delay.total_seconds())} seconds")
+               .dropDuplicatesWithinWatermark(columns)
+               .select(*columns))
     return _run(deduped.writeStream.format("parquet").outputMode("append")
                 .option("path", output_path).option("checkpointLocation", checkpoint),
                 available_now)
