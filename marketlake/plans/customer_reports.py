@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import join_customers
+from marketlake.operators.windows import row_number_within
 from marketlake.plans import inputs
 from marketlake.plans.sql_common import (CLEAN_CUSTOMERS, CLEAN_PAYMENTS, CURRENT_ORDERS,
                                          ORDER_METRICS, with_ctes)
@@ -169,12 +170,15 @@ SELECT customer_unique_id FROM customer_orders WHERE year(order_purchase_timesta
 
 
 def customer_order_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each person's orders numbered 1, 2, ... by purchase time, ties by order id."""
-    rows = inputs.customer_orders(spark, base_dir)
-    seq = Window.partitionBy(PERSON).orderBy(
-        F.col("order_purchase_timestamp").asc_nulls_last(), F.col("order_id").asc())
-    return rows.select(PERSON, "order_id", "order_purchase_timestamp",
-                       F.row_number().over(seq).alias("order_seq"))
+    """Each person's orders numbered 1, 2, ... by purchase time, ties by order id.
+
+    Numbered by range partitions rather than one window per person, so a
+    person with a very large share of all orders is spread over many tasks.
+    """
+    rows = inputs.customer_orders(spark, base_dir).select(
+        PERSON, "order_id", "order_purchase_timestamp")
+    order = [F.col("order_purchase_timestamp").asc_nulls_last(), F.col("order_id").asc()]
+    return row_number_within(rows, PERSON, order, name="order_seq")
 
 
 CUSTOMER_ORDER_SEQUENCE_SQL = _CUSTOMER_ORDERS + """

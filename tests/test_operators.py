@@ -7,7 +7,7 @@ import math
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.geo import haversine_km
@@ -18,6 +18,7 @@ from marketlake.operators.delivery import add_delivery_metrics, delivery_class
 from marketlake.operators.joins import (enrich_categories, join_customers, order_wide_table)
 from marketlake.operators.sampling import hash_sample
 from marketlake.operators.sets import intersect_rows, union_rows
+from marketlake.operators.windows import row_number_within
 from marketlake.schemas import ORDERS
 
 T = dt.datetime
@@ -230,3 +231,14 @@ def test_haversine_matches_python(spark):
     la1, lo1, la2, lo2 = map(math.radians, (*a, *b))
     h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
     assert abs(got - 2 * 6371.0 * math.asin(math.sqrt(h))) < 1e-6
+
+
+def test_row_numbers_within_a_hot_group_match_a_window(spark):
+    rows = ([("hot", i % 37, f"o{i:04d}") for i in range(3000)]
+            + [("cold", 1, "b"), ("cold", None, "a"), (None, 2, "z"), (None, 1, "y")])
+    df = spark.createDataFrame(rows, "person string, ts int, order_id string")
+    order = [F.col("ts").asc_nulls_last(), F.col("order_id").asc()]
+    got = row_number_within(df, "person", order, name="seq", partitions=8)
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("person").orderBy(*order)))
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
