@@ -215,14 +215,23 @@ def approx_distinct_customers_by_state(spark: SparkSession, base_dir: str,
         F.approx_count_distinct(PERSON, rsd).cast("double").alias("people"))
 
 
+def customer_orders_with_leads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders that have a customer and a lead time: (customer_state, delivery_lead_time)."""
+    return (inputs.customer_orders(spark, base_dir)
+            .where(F.col("delivery_lead_time").isNotNull())
+            .select("customer_state", "delivery_lead_time"))
+
+
 def approx_lead_time_percentiles(spark: SparkSession, base_dir: str,
                                  accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of lead time per customer state.
 
     Each value returned occurs in its state; its rank is within
-    ``1 / accuracy`` of the exact rank, relative to the state's orders.
+    ``1 / accuracy`` of the exact rank, relative to the state's orders.  The
+    per-state sketches merge on the map side, so a state holding most orders
+    costs one small shuffle like any other.
     """
-    rows = inputs.customer_orders(spark, base_dir).where(F.col("delivery_lead_time").isNotNull())
+    rows = customer_orders_with_leads(spark, base_dir)
     pct = F.percentile_approx("delivery_lead_time", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy("customer_state").agg(F.count(F.lit(1)).alias("orders"), pct.alias("p"))
     return out.select("customer_state", "orders",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from marketlake.operators.cleaning import all_missing, clean_table
-from marketlake.schemas import SHOP_TABLES
+from marketlake.schemas import RAW_SCHEMAS, SHOP_TABLES
 from marketlake.tables import read_table
 
 ORDER_STATUSES = ["delivered", "shipped", "canceled", "unavailable", "invoiced",
@@ -185,3 +185,62 @@ WHERE NOT (order_id IS NULL AND customer_id IS NULL AND order_status IS NULL
            AND order_purchase_timestamp IS NULL AND order_approved_at IS NULL
            AND order_delivered_carrier_date IS NULL AND order_delivered_customer_date IS NULL
            AND order_estimated_delivery_date IS NULL)"""
+
+
+# ---------------------------------------------------------------- reference SQL
+# The quality reports stated as SQL over the raw tables, generated from the
+# declared schemas: one SELECT per table, column or relation.
+
+def _all_null(table: str) -> str:
+    columns = RAW_SCHEMAS[SHOP_TABLES[table]].fieldNames()
+    return " AND ".join(f"{c} IS NULL" for c in columns)
+
+
+def _column_profile_sql(table: str) -> str:
+    parts = []
+    for field in RAW_SCHEMAS[SHOP_TABLES[table]].fields:
+        c = field.name
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            missing, value = f"{c} IS NULL OR isnan({c})", f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+        else:
+            missing, value = f"{c} IS NULL", c
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                     f"count(*) FILTER (WHERE {missing}) AS nulls, "
+                     f"count(DISTINCT {value}) AS distinct_values FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(_column_profile_sql(t) for t in SHOP_TABLES)
+
+
+def _duplicate_sql(table: str) -> str:
+    key = RAW_SCHEMAS[SHOP_TABLES[table]].fieldNames()[0]
+    cleaned = f"(SELECT DISTINCT * FROM {table} WHERE NOT ({_all_null(table)}))"
+    return (f"SELECT '{table}' AS table_name, "
+            f"(SELECT count(*) FROM {table}) AS rows, "
+            f"(SELECT count(*) FROM {table} WHERE {_all_null(table)}) AS all_null_rows, "
+            f"(SELECT count(*) FROM {cleaned} c) AS cleaned_rows, "
+            f"(SELECT count(DISTINCT {key}) FROM {cleaned} c) AS first_keys, "
+            f"(SELECT count(*) FROM (SELECT {key} FROM {cleaned} c WHERE {key} IS NOT NULL "
+            f"GROUP BY {key} HAVING count(*) > 1) r) AS repeated_keys")
+
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(_duplicate_sql(t) for t in SHOP_TABLES)
+
+
+def _cleaned_sql(table: str) -> str:
+    if table == "category_translation":
+        return table
+    return f"(SELECT DISTINCT * FROM {table} WHERE NOT ({_all_null(table)}))"
+
+
+def _orphan_sql(child: str, child_key: str, parent: str, parent_key: str) -> str:
+    return (f"SELECT '{child}.{child_key}>{parent}.{parent_key}' AS relation, "
+            f"count(*) AS child_rows, count(*) FILTER (WHERE p.k IS NULL) AS orphan_rows, "
+            f"count(DISTINCT c.{child_key}) FILTER (WHERE p.k IS NULL) AS orphan_keys "
+            f"FROM {_cleaned_sql(child)} c "
+            f"LEFT JOIN (SELECT DISTINCT {parent_key} AS k FROM {_cleaned_sql(parent)} x) p "
+            f"ON c.{child_key} = p.k WHERE c.{child_key} IS NOT NULL")
+
+
+ORPHAN_KEY_REPORT_SQL = "\nUNION ALL\n".join(_orphan_sql(*r) for r in RELATIONS)

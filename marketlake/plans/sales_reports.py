@@ -320,3 +320,26 @@ def seller_customer_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     dist = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     return rows.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("items"), F.avg(dist).alias("avg_distance_km"))
+
+
+SELLER_CUSTOMER_DISTANCE_SQL = with_ctes(CURRENT_ORDERS, CLEAN_CUSTOMERS, CLEAN_ITEMS,
+                                         CLEAN_SELLERS) + """,
+centroids AS (
+  SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat,
+         avg(geolocation_lng) AS lng
+  FROM (SELECT DISTINCT * FROM shop_geolocation) g
+  WHERE geolocation_lat BETWEEN -34 AND 6 AND geolocation_lng BETWEEN -74 AND -34
+  GROUP BY 1),
+routes AS (
+  SELECT s.seller_state, c.customer_state, radians(sc.lat) AS p1, radians(cc.lat) AS p2,
+         radians(cc.lat) - radians(sc.lat) AS dp, radians(cc.lng) - radians(sc.lng) AS dl
+  FROM clean_items i JOIN current_orders o ON i.order_id = o.order_id
+  JOIN clean_customers c ON o.customer_id = c.customer_id
+  JOIN clean_sellers s ON i.seller_id = s.seller_id
+  JOIN centroids sc ON s.seller_zip_code_prefix = sc.zip
+  JOIN centroids cc ON c.customer_zip_code_prefix = cc.zip)
+SELECT seller_state, customer_state, count(*) AS items,
+       avg(2 * 6371.0 * asin(least(1.0, sqrt(sin(dp / 2) ^ 2
+                                             + cos(p1) * cos(p2) * sin(dl / 2) ^ 2))))
+         AS avg_distance_km
+FROM routes GROUP BY 1, 2"""
