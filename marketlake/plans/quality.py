@@ -187,7 +187,7 @@ WHERE NOT (order_id IS NULL AND customer_id IS NULL AND order_status IS NULL
            AND order_estimated_delivery_date IS NULL)"""
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # The quality reports stated as SQL over the raw tables, generated from the
 # declared schemas: one SELECT per table, column or relation.
 

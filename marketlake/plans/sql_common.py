@@ -1,4 +1,4 @@
-"""Shared building blocks of the reference SQL kept beside each report.
+"""Shared building blocks of the SQL statements kept beside each report.
 
 Each report module states, as plain SQL over the raw tables, what its job
 returns; the test suite runs that SQL in DuckDB and compares.  These common

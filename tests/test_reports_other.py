@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.plans import customer_reports, geo_reports, order_reports
 from marketlake.tables import read_table
-from oracle import duck
+from duck_compare import duck
 
 
 def test_order_sample_is_repeatable_and_within_bounds(spark, sf001):
