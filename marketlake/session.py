@@ -11,14 +11,23 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and shuffle
-# sizes at runtime and splits skewed join partitions (one seller holds a large
-# share of all items); timestamps are time-zone-less, so the session zone is
-# pinned to keep dates stable.
+# Settings every job relies on:
+# * adaptive execution re-plans joins and shuffle sizes at runtime, coalescing
+#   small shuffle partitions towards the advisory size and splitting skewed
+#   join partitions (one seller holds a large share of all items);
+# * scans cut files into splits of at most 256 MB;
+# * stream state (deduplication keys, running counts) lives in RocksDB, off the
+#   JVM heap, so large state does not pressure executor memory;
+# * timestamps are time-zone-less, so the session zone is pinned to keep dates
+#   stable.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
