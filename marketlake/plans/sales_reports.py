@@ -271,13 +271,16 @@ FROM rev r LEFT JOIN names n ON r.product_category_name = n.product_category_nam
 ORDER BY revenue DESC, r.product_category_name LIMIT 10"""
 
 
-def _item_routes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Items with their current order, customer and seller (all matched)."""
+def _item_routes(spark: SparkSession, base_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """Items with their current order, customer and seller (all matched).
+
+    ``extra`` names further item columns to carry along.
+    """
     orders = inputs.customer_orders(spark, base_dir).select(
         "order_id", "delay_days", "customer_state", "customer_zip_code_prefix")
     sellers = inputs.sellers(spark, base_dir).select(
         "seller_id", "seller_state", "seller_zip_code_prefix")
-    return (inputs.items(spark, base_dir).select("order_id", "seller_id")
+    return (inputs.items(spark, base_dir).select("order_id", "seller_id", *(extra or []))
             .join(orders, "order_id").join(sellers, "seller_id"))
 
 
@@ -343,3 +346,67 @@ SELECT seller_state, customer_state, count(*) AS items,
                                              + cos(p1) * cos(p2) * sin(dl / 2) ^ 2))))
          AS avg_distance_km
 FROM routes GROUP BY 1, 2"""
+
+
+def seller_late_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per seller and purchase month: delivered orders with a delay, late ones, late share.
+
+    An order counts once for each seller with an item in it.  Items are first
+    reduced to distinct (seller, order) pairs, so a seller's many items in one
+    order never inflate its count, and the hot seller's pairs aggregate on the
+    map side like any other key's.
+    """
+    pairs = inputs.items(spark, base_dir).select("seller_id", "order_id").distinct()
+    orders = (inputs.current_orders(spark, base_dir).where(F.col("delay_days").isNotNull())
+              .select("order_id", "delay_days",
+                      year_month(F.col("order_purchase_timestamp")).alias("year_month")))
+    late = F.count_if(F.col("delay_days") > 0)
+    return (pairs.join(orders, "order_id").groupBy("seller_id", "year_month")
+            .agg(F.count(F.lit(1)).alias("delivered_orders"), late.alias("late_orders"),
+                 (late / F.count(F.lit(1))).alias("late_share")))
+
+
+SELLER_LATE_SHARE_BY_MONTH_SQL = with_ctes(CURRENT_ORDERS, CLEAN_ITEMS) + """,
+pairs AS (SELECT DISTINCT seller_id, order_id FROM clean_items)
+SELECT p.seller_id, strftime(o.order_purchase_timestamp, '%Y-%m') AS year_month,
+       count(*) AS delivered_orders, count(*) FILTER (WHERE o.delay_days > 0) AS late_orders,
+       CAST(count(*) FILTER (WHERE o.delay_days > 0) AS DOUBLE) / count(*) AS late_share
+FROM pairs p JOIN current_orders o ON p.order_id = o.order_id
+WHERE o.delay_days IS NOT NULL GROUP BY 1, 2"""
+
+
+def freight_per_kg_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Freight paid per kilogram shipped, per seller state and customer state.
+
+    Items of current orders with a customer, a known seller and a product of
+    known positive weight count; the freight total is exact, the weight is in
+    kilograms.
+    """
+    weights = (inputs.products(spark, base_dir).where(F.col("product_weight_g") > 0)
+               .select("product_id", "product_weight_g"))
+    rows = (_item_routes(spark, base_dir, extra=["product_id", "freight_value"])
+            .join(weights, "product_id"))
+    kg = F.sum("product_weight_g").cast("double") / F.lit(1000.0)
+    out = rows.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("freight_value").cast("decimal(22,2)").alias("freight_total"),
+        kg.alias("weight_kg"))
+    return out.withColumn("freight_per_kg",
+                          F.col("freight_total").cast("double") / F.col("weight_kg"))
+
+
+FREIGHT_PER_KG_BY_ROUTE_SQL = with_ctes(CURRENT_ORDERS, CLEAN_CUSTOMERS, CLEAN_ITEMS,
+                                        CLEAN_PRODUCTS, CLEAN_SELLERS) + """,
+r AS (
+  SELECT s.seller_state, c.customer_state, i.freight_value, p.product_weight_g
+  FROM clean_items i JOIN current_orders o ON i.order_id = o.order_id
+  JOIN clean_customers c ON o.customer_id = c.customer_id
+  JOIN clean_sellers s ON i.seller_id = s.seller_id
+  JOIN clean_products p ON i.product_id = p.product_id
+  WHERE p.product_weight_g > 0)
+SELECT seller_state, customer_state, count(*) AS items,
+       CAST(sum(freight_value) AS DECIMAL(22,2)) AS freight_total,
+       CAST(sum(product_weight_g) AS DOUBLE) / 1000.0 AS weight_kg,
+       CAST(sum(freight_value) AS DOUBLE) / (CAST(sum(product_weight_g) AS DOUBLE) / 1000.0)
+         AS freight_per_kg
+FROM r GROUP BY 1, 2"""
