@@ -141,31 +141,41 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     return rows.withColumn("reason", order_validation_reason(rows))
 
 
-def write_quarantine(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
+OUTCOME = "outcome"
+
+
+def write_quarantine(validated: DataFrame, path: str) -> None:
     """Write valid rows to the clean table and invalid rows, with reason, to quarantine.
 
-    The validated rows are persisted once to the clean and quarantine outputs
-    from one cached pass, so each input row lands in exactly one of them.
+    One pass and one write, partitioned by outcome: the clean table is the
+    folder ``outcome=clean`` and the quarantine ``outcome=quarantine``, so every
+    input row lands in exactly one of them without caching or reading the
+    input twice.  Overwriting replaces both tables together.
     """
-    validated = validated.persist()
-    try:
-        (validated.where(F.col("reason").isNull()).drop("reason")
-         .write.mode("overwrite").parquet(clean_path))
-        (validated.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(quarantine_path))
-    finally:
-        validated.unpersist()
-
-
-def invalid_orders_quarantine(spark: SparkSession, orders: DataFrame, clean_path: str,
-                              quarantine_path: str) -> DataFrame:
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    (validated.withColumn(OUTCOME, outcome)
+     .write.mode("overwrite").partitionBy(OUTCOME).parquet(path))
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The clean order rows, without a reason column."""
+    return spark.read.parquet(f"{path}/{OUTCOME}=clean").drop("reason")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined order rows with their reason."""
+    return spark.read.parquet(f"{path}/{OUTCOME}=quarantine")
+
+
+def invalid_orders_quarantine(spark: SparkSession, orders: DataFrame, path: str) -> DataFrame:
     """Validate order rows, split them into clean and quarantine tables, read both back.
 
     Returns every kept row once, with its reason (null for clean rows).
     """
-    write_quarantine(validate_orders(orders), clean_path, quarantine_path)
-    clean = spark.read.parquet(clean_path).withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(quarantine_path))
+    write_quarantine(validate_orders(orders), path)
+    schema = validate_orders(orders).schema
+    both = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return both.select(*schema.fieldNames())
 
 
 # The validated order rows, stated as SQL over the raw orders table.

@@ -20,9 +20,9 @@ from marketlake.plans.sql_common import (CLEAN_CUSTOMERS, CLEAN_ITEMS, CLEAN_PRO
                                          CLEAN_REVIEWS, CLEAN_SELLERS, CURRENT_ORDERS, with_ctes)
 from marketlake.tables import read_table
 
-# A zip-prefix centroid table is bounded by the fixed prefix set; it is still
-# broadcast only after this row bound is proven.
-CENTROID_BROADCAST_ROWS = 2_000_000
+# A zip-prefix centroid table has one row per five-digit prefix, so at most
+# 100,000 rows; it is still broadcast only after that bound is proven.
+CENTROID_BROADCAST_ROWS = 100_000
 # The translation lookup does not grow with the orders; bound it all the same.
 CATEGORY_NAME_ROWS = 100_000
 

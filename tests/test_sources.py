@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators.partition_sink import hand_over
-from marketlake.plans import gold
+from marketlake.plans import gold, quality
 from marketlake.plans.quality import orphan_keys, profile_columns
 from marketlake.schemas import CATEGORY_DOCUMENT, MANIFEST, REVIEWS
 from marketlake.sources import csv, documents, lake, manifest, relational
@@ -207,3 +207,13 @@ def test_profile_and_orphans_match_brute_force(spark, odd_dir):
     assert got.child_rows == len(child)
     assert got.orphan_rows == sum(k not in parents for k in child)
     assert got.orphan_keys == len({k for k in child if k not in parents})
+
+
+def test_quarantine_splits_rows_into_two_tables(spark, scratch, odd_dir):
+    orders = read_table(spark, odd_dir, "shop_orders")
+    both = quality.invalid_orders_quarantine(spark, orders, f"{scratch}/validated")
+    clean = quality.read_clean(spark, f"{scratch}/validated")
+    held = quality.read_quarantine(spark, f"{scratch}/validated")
+    assert "reason" not in clean.columns and held.where("reason IS NULL").count() == 0
+    assert clean.count() + held.count() == both.count() == quality.validate_orders(orders).count()
+    assert held.count() > 0
