@@ -15,6 +15,7 @@ from marketlake.plans import gold, quality
 from marketlake.plans.quality import orphan_keys, profile_columns
 from marketlake.schemas import CATEGORY_DOCUMENT, MANIFEST, REVIEWS
 from marketlake.sources import csv, documents, lake, manifest, relational
+from marketlake.sources.url_csv import url_csv_scan
 from marketlake.tables import read_table
 
 # Made-up review texts with the awkward parts real exports carry.
@@ -217,3 +218,17 @@ def test_quarantine_splits_rows_into_two_tables(spark, scratch, odd_dir):
     assert "reason" not in clean.columns and held.where("reason IS NULL").count() == 0
     assert clean.count() + held.count() == both.count() == quality.validate_orders(orders).count()
     assert held.count() > 0
+
+
+def test_url_csv_scan_reads_each_url_in_its_own_task(spark, scratch):
+    rows = [(f"r{i}", text) for i, text in enumerate(AWKWARD_TEXTS)]
+    df = spark.createDataFrame(rows, "review_id string, review_comment_message string")
+    for part in ("a", "b"):
+        csv.write_csv(df.coalesce(1), f"{scratch}/{part}")
+    urls = sorted(f"file://{scratch}/{part}/{name}" for part in ("a", "b")
+                  for name in os.listdir(f"{scratch}/{part}") if name.endswith(".csv"))
+    back = url_csv_scan(spark, urls)
+    assert back.columns == ["review_id", "review_comment_message"]
+    assert back.rdd.getNumPartitions() == 2
+    got = sorted(((r.review_id, r.review_comment_message) for r in back.collect()), key=str)
+    assert got == sorted(rows * 2, key=str)
