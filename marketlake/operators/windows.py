@@ -2,10 +2,12 @@
 
 ``row_number().over(Window.partitionBy(g).orderBy(..))`` sorts each group in
 one task, so a group holding a third of all rows is sorted by one task.  Here
-the rows are range-partitioned on (group, order), so a large group is spread
-over many tasks.  Each task numbers the rows of each group it holds, and the
-number of rows every earlier task holds of that group is added as an offset.
-The offsets come from one small aggregate: one row per (task, group).
+each group is cut further by a coarse bucket that follows the order (the day
+of a timestamp the order starts with): rows are numbered within (group,
+bucket), and the rows of the group's earlier buckets are added as an offset.
+The offsets come from one small aggregate, a row per (group, bucket), so no
+task ever holds more than one bucket of one group.  Nothing depends on how
+the rows happen to be partitioned, so the numbers are the same on every run.
 """
 
 from __future__ import annotations
@@ -13,27 +15,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PART = "_range_part"
+BUCKET = "_bucket"
 
 
-def row_number_within(df: DataFrame, group: str, order: list[Column], name: str = "row_number",
-                      partitions: int | None = None) -> DataFrame:
+def row_number_within(df: DataFrame, group: str, order: list[Column], bucket: Column,
+                      name: str = "row_number") -> DataFrame:
     """``df`` with ``name``: 1, 2, ... within each ``group`` value, in ``order``.
 
-    ``order`` must make the order total (end it with a unique column), so the
-    numbers do not depend on how the rows are split.  Null groups are
-    numbered as one group.
+    ``order`` must make the order total (end it with a unique column), and
+    ``bucket`` must follow it: a row in a smaller bucket comes earlier in the
+    order, and null buckets come last.  Null groups are numbered as one group.
     """
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, F.col(group).asc_nulls_first(), *order)
-              .withColumn(PART, F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(PART, group).orderBy(*order)))
-    before = Window.partitionBy(group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy(PART, group).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.withColumn(BUCKET, bucket)
+    local = rows.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(group, BUCKET).orderBy(*order)))
+    before = (Window.partitionBy(group).orderBy(F.col(BUCKET).asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (rows.groupBy(group, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .drop("_n"))
-    same = (local[PART] == offsets[PART]) & local[group].eqNullSafe(offsets[group])
-    joined = local.join(offsets, same)
-    return joined.select(*[local[c] for c in df.columns],
-                         (local["_local"] + offsets["_offset"]).cast("int").alias(name))
+    same = local[group].eqNullSafe(offsets[group]) & local[BUCKET].eqNullSafe(offsets[BUCKET])
+    return local.join(offsets, same).select(
+        *[local[c] for c in df.columns],
+        (local["_local"] + offsets["_offset"]).cast("int").alias(name))

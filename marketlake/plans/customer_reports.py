@@ -172,13 +172,15 @@ SELECT customer_unique_id FROM customer_orders WHERE year(order_purchase_timesta
 def customer_order_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each person's orders numbered 1, 2, ... by purchase time, ties by order id.
 
-    Numbered by range partitions rather than one window per person, so a
-    person with a very large share of all orders is spread over many tasks.
+    Numbered per person and purchase day, with the orders of earlier days
+    added, rather than in one window per person, so a person with a very
+    large share of all orders is spread over many tasks.
     """
     rows = inputs.customer_orders(spark, base_dir).select(
         PERSON, "order_id", "order_purchase_timestamp")
     order = [F.col("order_purchase_timestamp").asc_nulls_last(), F.col("order_id").asc()]
-    return row_number_within(rows, PERSON, order, name="order_seq")
+    return row_number_within(rows, PERSON, order,
+                             bucket=F.to_date("order_purchase_timestamp"), name="order_seq")
 
 
 CUSTOMER_ORDER_SEQUENCE_SQL = _CUSTOMER_ORDERS + """

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators.cleaning import clean_table
+from marketlake.operators.cleaning import DIMENSION_KEYS, clean_dimension, clean_table
 from marketlake.operators.current_state import current_state
 from marketlake.operators.delivery import add_delivery_metrics
 from marketlake.tables import read_table
@@ -30,7 +30,9 @@ def current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaned(spark, base_dir, "shop_customers")
+    """Cleaned customers: one row per key (rows with an equal key are copies)."""
+    return clean_dimension(read_table(spark, base_dir, "shop_customers"),
+                           DIMENSION_KEYS["customers"])
 
 
 def items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,11 +48,15 @@ def reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaned(spark, base_dir, "shop_products")
+    """Cleaned products: one row per key (rows with an equal key are copies)."""
+    return clean_dimension(read_table(spark, base_dir, "shop_products"),
+                           DIMENSION_KEYS["products"])
 
 
 def sellers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaned(spark, base_dir, "shop_sellers")
+    """Cleaned sellers: one row per key (rows with an equal key are copies)."""
+    return clean_dimension(read_table(spark, base_dir, "shop_sellers"),
+                           DIMENSION_KEYS["sellers"])
 
 
 def customer_orders(spark: SparkSession, base_dir: str) -> DataFrame:

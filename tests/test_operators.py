@@ -238,7 +238,7 @@ def test_row_numbers_within_a_hot_group_match_a_window(spark):
             + [("cold", 1, "b"), ("cold", None, "a"), (None, 2, "z"), (None, 1, "y")])
     df = spark.createDataFrame(rows, "person string, ts int, order_id string")
     order = [F.col("ts").asc_nulls_last(), F.col("order_id").asc()]
-    got = row_number_within(df, "person", order, name="seq", partitions=8)
+    got = row_number_within(df, "person", order, bucket=F.floor(F.col("ts") / 5), name="seq")
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("person").orderBy(*order)))
     assert got.columns == want.columns
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
