@@ -20,35 +20,50 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls (NaN counts) and distinct non-null values of every column.
-
-    The table is unpivoted to (column, value-as-text) pairs and counted per
-    pair, so one shuffle of partially aggregated values serves every column.
-    Text forms are exact for every type, so distinctness is unchanged.
-    """
+def _column_values(df: DataFrame, table_name: str) -> DataFrame:
+    """(table_name, c, v): one row per cell, the value as exact text, NaN as null."""
     def value(name: str):
         col = F.col(name)
         if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
             col = F.when(F.isnan(col), None).otherwise(col)
         return col.cast("string")
 
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("c"), value(n).alias("v")) for n in df.columns])).alias("p"))
-    per_value = pairs.groupBy("p.c", "p.v").agg(F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("c").agg(
+    cells = F.explode(F.array(*[F.struct(F.lit(n).alias("c"), value(n).alias("v"))
+                                for n in df.columns]))
+    return (df.select(F.lit(table_name).alias("table_name"), cells.alias("p"))
+            .select("table_name", "p.c", "p.v"))
+
+
+def _profile(cells: DataFrame) -> DataFrame:
+    """Rows, nulls and distinct values per (table_name, column) from their cells.
+
+    Cells are counted per distinct value first (combined on the map side), so
+    one shuffle of partial counts serves every column of every table.  Text
+    forms are exact for every type, so distinctness is unchanged.
+    """
+    per_value = cells.groupBy("table_name", "c", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("table_name", "c").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.count("v").alias("distinct_values"))
-    return per_column.select(F.lit(table_name).alias("table_name"),
-                             F.col("c").alias("column_name"),
+    return per_column.select("table_name", F.col("c").alias("column_name"),
                              F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
                              F.col("distinct_values").cast("bigint"))
 
 
+def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """Rows, nulls (NaN counts) and distinct non-null values of every column of one table."""
+    return _profile(_column_values(df, table_name))
+
+
 def column_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows, nulls and distinct values of every column of the raw shop tables."""
-    return _union([profile_columns(read_table(spark, base_dir, t), t) for t in SHOP_TABLES])
+    """Rows, nulls and distinct values of every column of the raw shop tables.
+
+    All tables' cells are stacked first, so the whole profile is two
+    aggregates, not two per table.
+    """
+    return _profile(_union([_column_values(read_table(spark, base_dir, t), t)
+                            for t in SHOP_TABLES]))
 
 
 def duplicate_counts(df: DataFrame, table_name: str) -> DataFrame:
