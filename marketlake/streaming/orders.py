@@ -107,8 +107,8 @@ def start_dedupe_within_watermark(stream: DataFrame, output_path: str, checkpoin
     state older than the watermark is evicted, so state stays bounded however
     long the stream runs.  As with every watermarked stateful operator in
     Spark, a row whose purchase time is already behind the watermark when it
-    arrives is dropped as late, and so is a row with no purchase time: choose
-    ``delay`` to cover how late exports can arrive.
+    arrives is dropped as late: choose ``delay`` to cover how late exports can
+    arrive.
 
     Watermarks need a time-zone-aware timestamp, so the time-zone-less
     purchase time is read as a UTC instant (the session zone is UTC) for the
