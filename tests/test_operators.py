@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.geo import haversine_km
 from marketlake.functions.text import canonical_name, single_line, words
-from marketlake.operators.cleaning import clean_table, dedupe_by_key, drop_empty_rows
+from marketlake.operators.cleaning import (clean_dimension, clean_table, dedupe_by_key,
+                                           drop_empty_rows)
 from marketlake.operators.current_state import current_state, merge_upsert
 from marketlake.operators.delivery import add_delivery_metrics, delivery_class
 from marketlake.operators.joins import (enrich_categories, join_customers, order_wide_table)
@@ -242,3 +243,12 @@ def test_row_numbers_within_a_hot_group_match_a_window(spark):
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("person").orderBy(*order)))
     assert got.columns == want.columns
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_clean_dimension_equals_whole_row_cleaning_under_the_key_promise(spark):
+    # Rows with an equal key are copies, as the dimension tables promise.
+    df = spark.createDataFrame([("s1", "SP", "sao paulo")] * 3 + [("s2", "RJ", None)] * 2
+                               + [("s3", None, None)], "seller_id string, st string, city string")
+    by_key, whole = clean_dimension(df, "seller_id"), clean_table(df)
+    assert by_key.columns == df.columns
+    assert by_key.exceptAll(whole).count() == 0 and whole.exceptAll(by_key).count() == 0
