@@ -232,3 +232,12 @@ def test_url_csv_scan_reads_each_url_in_its_own_task(spark, scratch):
     assert back.rdd.getNumPartitions() == 2
     got = sorted(((r.review_id, r.review_comment_message) for r in back.collect()), key=str)
     assert got == sorted(rows * 2, key=str)
+
+
+def test_discovery_reads_single_line_tables_in_splits(spark, scratch):
+    df = spark.createDataFrame([(1, "a\\nb"), (2, "c")], "id int, v string")
+    csv.write_csv(df, f"{scratch}/raw/notes.csv")
+    csv.write_csv(df.where("id = 2"), f"{scratch}/raw/plain.csv")
+    found = csv.bronze_discover(spark, f"{scratch}/raw", multi_line={"notes"})
+    assert found["notes"].count() == 2 and found["plain"].count() == 1
+    assert "a\nb" in {r.v for r in found["notes"].collect()}
