@@ -235,7 +235,7 @@ def test_url_csv_scan_reads_each_url_in_its_own_task(spark, scratch):
 
 
 def test_discovery_reads_single_line_tables_in_splits(spark, scratch):
-    df = spark.createDataFrame([(1, "a\\nb"), (2, "c")], "id int, v string")
+    df = spark.createDataFrame([(1, "a\nb"), (2, "c")], "id int, v string")
     csv.write_csv(df, f"{scratch}/raw/notes.csv")
     csv.write_csv(df.where("id = 2"), f"{scratch}/raw/plain.csv")
     found = csv.bronze_discover(spark, f"{scratch}/raw", multi_line={"notes"})
