@@ -56,6 +56,9 @@ def age_days(as_of: Column, start: Column) -> Column:
 
 
 def hours_between(end: Column, start: Column) -> Column:
-    """Hours from ``start`` to ``end`` as a double, from microsecond instants."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return micros.cast("double") / F.lit(3_600_000_000.0)
+    """Hours from ``start`` to ``end`` as a double, exact to the microsecond.
+
+    Computed on the time-zone-less values themselves, so no session time zone
+    (and no daylight-saving change in it) can add or remove an hour.
+    """
+    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3_600_000_000.0)

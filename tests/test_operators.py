@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.dates import hours_between
 from marketlake.functions.geo import haversine_km
 from marketlake.functions.text import canonical_name, single_line, words
 from marketlake.operators.cleaning import (clean_dimension, clean_table, dedupe_by_key,
@@ -252,3 +253,15 @@ def test_clean_dimension_equals_whole_row_cleaning_under_the_key_promise(spark):
     by_key, whole = clean_dimension(df, "seller_id"), clean_table(df)
     assert by_key.columns == df.columns
     assert by_key.exceptAll(whole).count() == 0 and whole.exceptAll(by_key).count() == 0
+
+
+def test_hours_between_ignores_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        # Daylight saving began in this zone on 2017-10-15.
+        df = spark.createDataFrame([(T(2017, 10, 14, 12), T(2017, 10, 16, 12))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        assert df.select(hours_between(F.col("b"), F.col("a"))).first()[0] == 48.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
