@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import age_days, year_month
-from marketlake.operators.current_state import current_state
+from marketlake.operators.current_state import current_state, normalize_status
+from marketlake.operators.windows import row_number_within
 from marketlake.operators.delivery import delivery_class as classify
 from marketlake.plans import inputs
 from marketlake.operators.sampling import hash_sample
@@ -202,3 +203,56 @@ def order_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1,
     ids = read_table(spark, base_dir, "shop_orders").select("order_id") \
         .where(F.col("order_id").isNotNull()).distinct()
     return hash_sample(ids, "order_id", fraction, seed)
+
+
+# Oldest snapshot first: the reverse of the current-state precedence, a missing
+# time first.
+SNAPSHOT_ORDER = ["order_delivered_customer_date", "order_delivered_carrier_date",
+                  "order_approved_at", "order_status", "customer_id",
+                  "order_purchase_timestamp", "order_estimated_delivery_date"]
+
+
+def order_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How orders move between statuses across their snapshots.
+
+    Each order's distinct snapshots (status trimmed and lower-cased) are put
+    oldest first by the current-state rule and numbered; each snapshot is
+    paired with the next by an equi-join on (order, number), so no order's
+    snapshots are ever held in one task.  Output: per (from_status,
+    to_status) with a change of status, the orders that made that move.
+    """
+    rows = normalize_status(inputs.cleaned(spark, base_dir, "shop_orders")) \
+        .where(F.col("order_id").isNotNull()).distinct()
+    # Snapshots without a delivery come first: their bucket is a day before any delivery.
+    first_day = F.coalesce(F.to_date("order_delivered_customer_date"),
+                           F.to_date(F.lit("1900-01-01")))
+    oldest_first = [F.col(c).asc_nulls_first() for c in SNAPSHOT_ORDER]
+    numbered = row_number_within(rows, "order_id", oldest_first, bucket=first_day, name="seq")
+    earlier = numbered.select("order_id", "seq", F.col("order_status").alias("from_status"))
+    later = numbered.select("order_id", (F.col("seq") - 1).alias("seq"),
+                            F.col("order_status").alias("to_status"))
+    moves = (earlier.join(later, ["order_id", "seq"])
+             .where(~F.col("from_status").eqNullSafe(F.col("to_status"))))
+    return moves.groupBy("from_status", "to_status").agg(
+        F.count_distinct("order_id").alias("orders"))
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH s AS (
+  SELECT DISTINCT order_id, customer_id, lower(trim(order_status)) AS order_status,
+         order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
+         order_delivered_customer_date, order_estimated_delivery_date
+  FROM shop_orders WHERE order_id IS NOT NULL),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
+           order_delivered_customer_date ASC NULLS FIRST,
+           order_delivered_carrier_date ASC NULLS FIRST, order_approved_at ASC NULLS FIRST,
+           order_status ASC NULLS FIRST, customer_id ASC NULLS FIRST,
+           order_purchase_timestamp ASC NULLS FIRST,
+           order_estimated_delivery_date ASC NULLS FIRST) AS seq
+  FROM s)
+SELECT a.order_status AS from_status, b.order_status AS to_status,
+       count(DISTINCT a.order_id) AS orders
+FROM n a JOIN n b ON a.order_id = b.order_id AND b.seq = a.seq + 1
+WHERE a.order_status IS DISTINCT FROM b.order_status
+GROUP BY 1, 2"""
