@@ -55,10 +55,22 @@ def age_days(as_of: Column, start: Column) -> Column:
     return F.datediff(as_of, start)
 
 
+def utc_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a time-zone-less timestamp, read as UTC.
+
+    Built from the value's own fields, so no session time zone is involved:
+    casting to a zoned timestamp would move local times that do not exist in
+    the session zone (the midnight a daylight-saving change skips).
+    """
+    return F.unix_micros(F.make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+        F.extract(F.lit("SECOND"), ts), F.lit("UTC")))
+
+
 def hours_between(end: Column, start: Column) -> Column:
     """Hours from ``start`` to ``end`` as a double, exact to the microsecond.
 
     Computed on the time-zone-less values themselves, so no session time zone
     (and no daylight-saving change in it) can add or remove an hour.
     """
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3_600_000_000.0)
+    return (utc_micros(end) - utc_micros(start)).cast("double") / F.lit(3_600_000_000.0)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketlake.functions.dates import utc_micros
 from marketlake.operators.cleaning import all_missing
 from marketlake.operators.current_state import current_state
 from marketlake.schemas import ORDERS
@@ -111,11 +112,12 @@ def start_dedupe_within_watermark(stream: DataFrame, output_path: str, checkpoin
     arrive.
 
     Watermarks need a time-zone-aware timestamp, so the time-zone-less
-    purchase time is read as a UTC instant (the session zone is UTC) for the
+    purchase time is read as a UTC instant, whatever the session zone, for the
     watermark only.
     """
     columns = stream.columns
-    timed = stream.withColumn(WATERMARK_TIME, F.col(EVENT_TIME).cast("timestamp"))
+    timed = stream.withColumn(WATERMARK_TIME,
+                              F.timestamp_micros(utc_micros(F.col(EVENT_TIME))))
     deduped = (timed.withWatermark(WATERMARK_TIME, f"{int(delay.total_seconds())} seconds")
                .dropDuplicatesWithinWatermark(columns)
                .select(*columns))

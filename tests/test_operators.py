@@ -259,9 +259,12 @@ def test_hours_between_ignores_the_session_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
-        # Daylight saving began in this zone on 2017-10-15.
-        df = spark.createDataFrame([(T(2017, 10, 14, 12), T(2017, 10, 16, 12))],
+        # Daylight saving began in this zone at midnight on 2017-10-15, a local
+        # time that does not exist there.
+        df = spark.createDataFrame([(T(2017, 10, 14, 12), T(2017, 10, 16, 12)),
+                                    (T(2017, 10, 15), T(2017, 10, 15, 2, 30, 0, 500000))],
                                    "a timestamp_ntz, b timestamp_ntz")
-        assert df.select(hours_between(F.col("b"), F.col("a"))).first()[0] == 48.0
+        got = [r[0] for r in df.select(hours_between(F.col("b"), F.col("a"))).collect()]
+        assert got == [48.0, 2.5 + 0.5 / 3600]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
