@@ -153,9 +153,14 @@ WHERE order_delivered_customer_date IS NULL
 
 
 def orders_without_payment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current orders whose id matches no payment (an anti join)."""
+    """Current orders whose id matches no payment (an anti join).
+
+    The payment side is reduced to its distinct order ids first, combined on
+    the map side, so an order with a very large share of all payments reaches
+    the join as one row.
+    """
     orders = inputs.current_orders(spark, base_dir)
-    paid = read_table(spark, base_dir, "shop_payments").select("order_id")
+    paid = read_table(spark, base_dir, "shop_payments").select("order_id").distinct()
     return (orders.join(paid, "order_id", "left_anti")
             .select("order_id", "order_status", "order_purchase_timestamp"))
 
