@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -21,7 +22,9 @@ from marketlake.operators.joins import (enrich_categories, join_customers, order
 from marketlake.operators.sampling import hash_sample
 from marketlake.operators.sets import intersect_rows, union_rows
 from marketlake.operators.windows import row_number_within
+from marketlake.plans import inputs
 from marketlake.schemas import ORDERS
+from marketlake.tables import read_table
 
 T = dt.datetime
 ORDER_COLS = ORDERS.fieldNames()
@@ -268,3 +271,14 @@ def test_hours_between_ignores_the_session_time_zone(spark):
         assert got == [48.0, 2.5 + 0.5 / 3600]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_spreading_hot_orders_gives_the_same_rows(spark, sf001):
+    parts = (inputs.order_metrics(spark, sf001), inputs.customers(spark, sf001),
+             inputs.payments(spark, sf001), inputs.items(spark, sf001),
+             inputs.products(spark, sf001), inputs.sellers(spark, sf001),
+             read_table(spark, sf001, "category_translation"))
+    plain = order_wide_table(*parts)
+    spread = order_wide_table(*parts, hot_items=1)  # every order with 2+ items is spread
+    assert "_salt" in spread._jdf.queryExecution().analyzed().toString()
+    assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
