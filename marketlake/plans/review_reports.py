@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,3 +101,44 @@ msgs AS (SELECT row_number() OVER () AS rid,
          FROM clean_reviews WHERE review_comment_message IS NOT NULL),
 w AS (SELECT rid, unnest(ws) AS word FROM msgs)
 SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS reviews FROM w GROUP BY word"""
+
+
+BACKLOG_AS_OF = dt.date(2018, 6, 30)
+# Age buckets of an unanswered review, in whole days since its creation date.
+AGE_BUCKETS = [(1, "0-1"), (3, "2-3"), (7, "4-7")]
+OLDEST_BUCKET = "8+"
+
+
+def review_answer_backlog(spark: SparkSession, base_dir: str,
+                          as_of: dt.date = BACKLOG_AS_OF) -> DataFrame:
+    """Reviews created by the end of ``as_of`` but not answered by then, per score and age.
+
+    Age is the number of calendar days from the review's creation date to
+    ``as_of``.  A review counts once per distinct review row.
+    """
+    end_of_day = F.lit(as_of + dt.timedelta(days=1)).cast("timestamp_ntz")
+    open_reviews = inputs.reviews(spark, base_dir).where(
+        (F.col("review_creation_date") < end_of_day)
+        & (F.col("review_answer_timestamp") >= end_of_day))
+    age = F.datediff(F.lit(as_of), F.to_date("review_creation_date"))
+    bucket = F.lit(OLDEST_BUCKET)
+    for upper, label in reversed(AGE_BUCKETS):
+        bucket = F.when(age <= upper, label).otherwise(bucket)
+    return (open_reviews.groupBy("review_score", bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("reviews")))
+
+
+REVIEW_ANSWER_BACKLOG_SQL = with_ctes(CLEAN_REVIEWS) + """
+SELECT review_score,
+       CASE WHEN date_diff('day', CAST(review_creation_date AS DATE), DATE '2018-06-30') <= 1
+              THEN '0-1'
+            WHEN date_diff('day', CAST(review_creation_date AS DATE), DATE '2018-06-30') <= 3
+              THEN '2-3'
+            WHEN date_diff('day', CAST(review_creation_date AS DATE), DATE '2018-06-30') <= 7
+              THEN '4-7'
+            ELSE '8+' END AS age_bucket,
+       count(*) AS reviews
+FROM clean_reviews
+WHERE review_creation_date < TIMESTAMP '2018-07-01'
+  AND review_answer_timestamp >= TIMESTAMP '2018-07-01'
+GROUP BY 1, 2"""
