@@ -63,11 +63,54 @@ def start_current_state(stream: DataFrame, table_path: str, checkpoint: str,
                 .option("checkpointLocation", checkpoint), available_now)
 
 
+THROUGH = "through_batch"
+
+
+def _upserts(spark: SparkSession, table_path: str, schema: StructType,
+             after: int | None = None) -> DataFrame:
+    """The per-batch upsert rows, optionally only those of batches after ``after``."""
+    rows = spark.read.parquet(table_path)
+    if after is not None:
+        rows = rows.where(F.col(BATCH) > F.lit(after))
+    return rows.select(*schema.fieldNames())
+
+
+def compact_current_state(spark: SparkSession, table_path: str, snapshot_path: str,
+                          schema: StructType = ORDERS) -> int:
+    """Write the current state through the latest completed batch to ``snapshot_path``.
+
+    The snapshot records the last batch it includes, so
+    :func:`read_current_state` can start from it and read only later
+    batches: reading stays proportional to the orders plus the recent
+    changes, however long the stream has run.  ``snapshot_path`` should be a
+    new folder; nothing is deleted, and the batch folders it covers can be
+    expired by the table's retention policy.  Returns the last batch included.
+    """
+    last = spark.read.parquet(table_path).agg(F.max(BATCH)).first()[0]
+    if last is None:
+        raise ValueError(f"no completed batch in {table_path}")
+    # Only batches up to ``last`` are read, even if another batch lands meanwhile.
+    state = current_state(spark.read.parquet(table_path).where(F.col(BATCH) <= F.lit(last))
+                          .select(*schema.fieldNames()))
+    state.withColumn(THROUGH, F.lit(last)).write.mode("errorifexists").parquet(snapshot_path)
+    return int(last)
+
+
 def read_current_state(spark: SparkSession, table_path: str,
-                       schema: StructType = ORDERS) -> DataFrame:
-    """The current state of every order as of the last completed micro-batch."""
-    upserts = spark.read.parquet(table_path).select(*schema.fieldNames())
-    return current_state(upserts)
+                       schema: StructType = ORDERS,
+                       snapshot_path: str | None = None) -> DataFrame:
+    """The current state of every order as of the last completed micro-batch.
+
+    With ``snapshot_path`` (written by :func:`compact_current_state`), the
+    snapshot is merged with the batches after it instead of re-reducing every
+    batch; the state rule is a maximum, so both give the same rows.
+    """
+    if snapshot_path is None:
+        return current_state(_upserts(spark, table_path, schema))
+    snapshot = spark.read.parquet(snapshot_path)
+    through = snapshot.agg(F.max(THROUGH)).first()[0]
+    return current_state(snapshot.select(*schema.fieldNames())
+                         .unionByName(_upserts(spark, table_path, schema, after=through)))
 
 
 def start_hourly_counts(stream: DataFrame, table_path: str, checkpoint: str,
