@@ -9,6 +9,7 @@ Tasks map the automaton into memory from a file and walk it for many words at on
 from __future__ import annotations
 
 import io
+import json
 import os
 import tempfile
 from collections import Counter
@@ -16,6 +17,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,15 +177,77 @@ def build_lexicon(docs: DataFrame, tokenizer: str, size: int = LEXICON_WORDS,
     return Automaton.build({w.encode(): f.ids for w, f in zip(words, found)})
 
 
+class WordMerger:
+    """Merge the bytes of unseen words exactly as the tokenizer file's merge rules do.
+
+    Letters up to U+024F have one composed form, so lower case is all the normalization
+    that words of such letters need; the tokenizers library itself encodes all others.
+    A zero byte stands for the end of a word, a line break separates the texts.
+    """
+
+    PLAIN = regex.compile("[\x21-\x7e\xa1-\u024f]+")
+    PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    END = "</w>"
+
+    def __init__(self, path: str):
+        self._tokenizer = _tokenizer(path)
+        model = json.loads(self._tokenizer.to_str())["model"]
+        vocabulary = model["vocab"]
+        to_byte = {c: bytes([b]) for b, c in _byte_names().items()}
+
+        def raw(token: str) -> bytes:
+            ended = token.endswith(self.END)
+            return b"".join(map(to_byte.get, token[:-len(self.END)] if ended else token)) + b"\0" * ended
+
+        singles = [c for c in to_byte if c in vocabulary]
+        pairs = [a + b for a, b in (m if isinstance(m, list) else m.split(" ") for m in model["merges"])]
+        order = [*singles, *(c + self.END for c in singles), *pairs]
+        ranks = {raw(token): rank for rank, token in reversed(list(enumerate(order)))}
+        self._ids = np.zeros(len(order), "<u4")
+        for token, rank in ((t, ranks[raw(t)]) for t in order):
+            self._ids[rank] = vocabulary[token]
+        self._line = ranks[b"\n"]
+        self._merges = tiktoken.Encoding("words", pat_str=r"[^\x00\n]+\x00|\n", special_tokens={},
+                                         mergeable_ranks=ranks)
+
+    def ids(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word as little-endian unsigned 32-bit integers."""
+        plain = [w for w in words if self.PLAIN.fullmatch(w) and "<|" not in w]
+        rest = list(set(words) - set(plain))
+        found = {}
+        if plain:
+            marked = self.PIECES.sub(r"\g<0>\x00", "\n".join(plain).lower())
+            ranks = self._merges.encode_to_numpy(marked)
+            ends = np.flatnonzero(ranks == self._line)
+            ids = self._ids[ranks].tobytes()
+            bounds = zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(ids)])
+            found = {w: ids[start:end] for w, (start, end) in zip(plain, bounds)}
+        for i in range(0, len(rest), 10_000):
+            part = rest[i:i + 10_000]
+            for w, f in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                found[w] = np.array(f.ids, "<u4").tobytes()
+        return found
+
+
+def _byte_names() -> dict[int, str]:
+    """The character that byte-level tokenizers write for each byte.
+
+    Printable Latin-1 characters stand for themselves, the others for U+0100 and up.
+    """
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
+
+
 class LexiconEncoder:
     """Encode whole texts: known words through the automaton, unseen ones by exact merges."""
 
-    def __init__(self, lexicon: Automaton, tokenizer: str, most_words: int = 200_000):
+    def __init__(self, lexicon: Automaton, tokenizer: str, most_words: int = 500_000):
         self._lexicon = lexicon
-        self._tokenizer = _tokenizer(tokenizer)
+        self._merger = WordMerger(tokenizer)
         self._most_words = most_words
-        self._merged: dict[str, bytes] = {}
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._known: dict[str, bytes] = {}
+        vocabulary = _tokenizer(tokenizer).get_vocab(with_added_tokens=True)
         self._tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self._tokens[i] = token.encode()
@@ -190,33 +255,20 @@ class LexiconEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [_words(text) for text in texts]
-        if len(self._merged) > self._most_words:
-            self._merged.clear()
-        distinct = list(set().union(*cut) - self._merged.keys())
-        ids = dict(zip(distinct, self._lexicon.lookup([w.encode() for w in distinct])))
-        unseen = [w for w, known in ids.items() if known is None]
-        for i in range(0, len(unseen), 10_000):
-            part = unseen[i:i + 10_000]
-            for w, f in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                ids[w] = self._merged[w] = np.array(f.ids, "<u4").tobytes()
-        ids = {**self._merged, **ids} if len(self._merged) < len(ids) else _Either(ids, self._merged)
+        if len(self._known) > self._most_words:
+            self._known.clear()
+        new = list(set().union(*cut) - self._known.keys())
+        found = dict(zip(new, self._lexicon.lookup([w.encode() for w in new])))
+        found |= self._merger.ids([w for w, ids in found.items() if ids is None])
+        self._known |= found
         for words in cut:
-            yield b"".join([ids[w] for w in words])
+            yield b"".join(map(self._known.__getitem__, words))
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens of ``ids`` in UTF-8, joined by spaces as a tokenizer without decoder does."""
         return b" ".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-class _Either(dict):
-    def __init__(self, first, second):
-        super().__init__(first)
-        self._second = second
-
-    def __missing__(self, key):
-        return self._second[key]
-
-
 def encode_documents(docs: DataFrame, tokenizer: str, lexicon: Automaton | None = None,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return ``doc_id, ids, decoded`` for every row of ``docs``.
@@ -234,8 +286,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon: Automaton | None
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = LexiconEncoder(Automaton.mapped(shared.value), tokenizer)
         for batch in batches:
-            for i in range(0, batch.num_rows, 100):
-                part = batch.slice(i, 100)
+            for i in range(0, batch.num_rows, 250):
+                part = batch.slice(i, 250)
                 ids = list(encoder.encode(part.column(1).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.binary()),

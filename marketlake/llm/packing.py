@@ -7,6 +7,7 @@ blocks of a fixed number of sequences and divided by multiway differencing.
 
 from __future__ import annotations
 
+import base64
 import heapq
 import os
 import zlib
@@ -14,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,50 +28,21 @@ SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long")
 
 
-class ByteLevelEncoder:
-    """Encode texts with a byte-level BPE tokenizer file, remembering words seen before.
+#: How a byte-level tokenizer splits text before it merges bytes.
+SPLIT = (r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s""")
+END_OF_TEXT = "<|endoftext|>"
 
-    A byte-level tokenizer never joins characters across a space that follows something
-    other than white space, so a text may be cut there and its words encoded one by one.
-    Texts with other white space before a space are encoded whole.
-    """
 
-    def __init__(self, path: str, most_words: int = 400_000):
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._most_words = most_words
-        self._known: dict[str, bytes | None] = {}
-
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(texts), 10_000):
-            for found in self._tokenizer.encode_batch_fast(texts[i:i + 10_000],
-                                                           add_special_tokens=False):
-                yield _packed(found.ids)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [text.split(" ") for text in texts]
-        if len(self._known) > self._most_words:
-            self._known.clear()
-        known = self._known
-        new = list(set().union(*(words[1:] for words in cut)) - known.keys())
-        known.update(zip(new, self._ids([" " + w for w in new])))
-        known.update((w, None) for w in new if not w or w[-1].isspace())
-        firsts = self._ids([words[0] for words in cut])
-        for text, words, first in zip(texts, cut, firsts):
-            try:
-                if words[0][-1:].isspace() and len(words) > 1:
-                    raise TypeError
-                yield first + b"".join(map(known.__getitem__, words[1:]))
-            except TypeError:
-                yield next(self._ids([text]))
-
-
-def _packed(ids: list[int]) -> bytes:
-    import numpy as np
-    return np.array(ids, dtype="<u4").tobytes()
+def load_encoding(ranks_path: str) -> tiktoken.Encoding:
+    """A byte-level BPE encoding from a file of base64 tokens with their ranks.
+
+    The end-of-text marker takes the id after the last rank. Where a text contains it, it
+    becomes that id, as the tokenizers library does by default.
+    """
+    with open(ranks_path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
@@ -130,7 +103,7 @@ def fill_windows(sizes: list[int], capacity: int) -> list[list[tuple[int, int, i
 
 def _pack(batches: Iterable[pa.RecordBatch], tokenizer: str, capacity: int, block: int,
           ) -> Iterator[pa.RecordBatch]:
-    encoder = ByteLevelEncoder(tokenizer)
+    encoding = load_encoding(tokenizer)
     end = END_ID.to_bytes(4, "little")
     sequence = TaskContext.get().partitionId() << 40
     pool: list[tuple[int | None, int, bytes, int]] = []  # doc_id, start, ids, document's tokens
@@ -158,9 +131,8 @@ def _pack(batches: Iterable[pa.RecordBatch], tokenizer: str, capacity: int, bloc
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
-            ids += end
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes() + end
             total = len(ids) // 4
             whole = total - total % capacity
             for start in range(0, whole, capacity):
@@ -190,7 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, block:
     A document's tokens are the ids of its text followed by an end id; null texts count as
     empty, so every row gives at least one token. ``start`` and ``length`` say which of
     the document's tokens the piece holds, ``sequence_id`` and ``offset`` where it lies.
-    ``tokenizer`` is the path of a byte-level BPE file that every executor can read.
+    ``tokenizer`` is the path of a file of byte-level BPE ranks that every executor can read.
     Rows that repeat an id are packed one by one. Other columns are not read.
     """
     bound_batches(docs.sparkSession)
@@ -201,5 +173,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, block:
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The whole ``documents`` table in sequences of at most 2048 tokens."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_documents(read_table(spark, base_dir, "documents"), tokenizer)
