@@ -177,7 +177,9 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
 
     spread = sentences.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     rooted = (spread.join(groups, spread["content"] == groups["node"], "left")
-              .select("content", "low", "high", F.coalesce("component", "content").alias("root")))
+              .where("component IS NOT NULL OR low < high")  # only these can repeat
+              .select("content", "low", "high", F.coalesce("component", "content").alias("root"))
+              .checkpoint())
     # A group of one sentence needs no second look at the others of its group.
     alone = rooted.join(groups.select(F.col("component").alias("root")).distinct(), "root", "left_anti")
     several = rooted.join(groups.select(F.col("component").alias("root")).distinct(), "root", "left_semi")
