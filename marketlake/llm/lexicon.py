@@ -166,13 +166,24 @@ def _tokenizer(path: str):
 
 def build_lexicon(docs: DataFrame, tokenizer: str, size: int = LEXICON_WORDS,
                   text_column: str = "text") -> Automaton:
-    """Compile the ``size`` most frequent words of all ``docs`` with their ids."""
+    """Compile the most frequent words of all ``docs``, at most ``size``, with their ids.
+
+    Only words that occur three times or more are worth an entry. The lowest count that
+    still fits is read off a histogram of the counts' logarithms, so the driver never gets
+    more than ``size`` words.
+    """
     bound_batches(docs.sparkSession)
-    frequent = (docs.select(F.col(text_column).cast("string").alias("text"))
-                .mapInArrow(_count_words, "word string, n long")
-                .groupBy("word").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "word").limit(size).select("word").collect())
-    words = [r[0] for r in frequent]
+    counts = (docs.select(F.col(text_column).cast("string").alias("text"))
+              .mapInArrow(_count_words, "word string, n long")
+              .groupBy("word").agg(F.sum("n").alias("n")).where("n >= 3")
+              .withColumn("level", F.floor(F.log("n") * 50)).checkpoint())
+    least, total = None, 0
+    for level, words in counts.groupBy("level").agg(F.count("*")).orderBy(F.desc("level")).collect():
+        total += words
+        if total > size:
+            break
+        least = level
+    words = [] if least is None else [r[0] for r in counts.where(F.col("level") >= least).select("word").collect()]
     found = _tokenizer(tokenizer).encode_batch_fast(words, add_special_tokens=False)
     return Automaton.build({w.encode(): f.ids for w, f in zip(words, found)})
 
