@@ -29,17 +29,6 @@ def as_date(df: DataFrame, name: str, strict: bool = False) -> Column:
     return F.to_date(col) if strict else F.try_to_date(col.cast("string"))
 
 
-def as_instant(df: DataFrame, name: str, strict: bool = False) -> Column:
-    """Column ``name`` as a time-zone-less timestamp (text parsed as ISO)."""
-    dtype = df.schema[name].dataType
-    col = F.col(name)
-    if isinstance(dtype, (TimestampNTZType, DateType)):
-        return col.cast(TimestampNTZType())
-    if strict:
-        return F.to_timestamp_ntz(col.cast("string"))
-    return F.try_to_timestamp(col.cast("string")).cast(TimestampNTZType())
-
-
 def day_diff(end: Column, start: Column) -> Column:
     """Calendar days from ``start`` to ``end``; null when either is null."""
     return F.datediff(end, start)

@@ -69,21 +69,3 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFr
     return (df.groupBy(*keys).agg(picked)
             .select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in order_by + rest])
             .select(*df.columns))
-
-
-# Dimension tables whose rows with an equal, never-null key are copies: the
-# key that identifies their rows.
-DIMENSION_KEYS = {"customers": "customer_id", "products": "product_id", "sellers": "seller_id"}
-
-
-def clean_dimension(df: DataFrame, key: str) -> DataFrame:
-    """:func:`clean_table` for a table whose rows with an equal, never-null ``key`` are copies.
-
-    Under that promise, one row per key is exactly the distinct rows (and no
-    row is empty in every column).  It is planned as one aggregate on the key
-    (the smallest row per key, so the pick is repeatable even if the promise
-    were broken), combined on the map side, so copies of a key collapse before
-    the shuffle, and a join on the key reuses the aggregate's partitioning
-    instead of shuffling the table again.
-    """
-    return dedupe_by_key(df, [key], [])

@@ -2,8 +2,8 @@
 
 For stores with no Spark connector: each task cuts its rows into Arrow record
 batches of at most ``batch_rows`` rows and passes each to ``handler`` (as a
-pandas DataFrame).  The call returns one receipt row per batch handed over,
-so the hand-over is a lazy plan like any other and its rows can be counted.
+pandas DataFrame).  The hand-over runs inside the call, which returns the stored
+receipts, one per batch, so reading them again hands nothing over twice.
 A retried task hands its batches over again, so handlers should be
 idempotent (e.g. keyed by partition and batch number).
 """
@@ -36,4 +36,4 @@ def hand_over(df: DataFrame, handler: Callable[[pd.DataFrame, int, int], None],
                                       ("rows", pa.int64())]))
                 n += 1
 
-    return df.mapInArrow(run, RECEIPT_SCHEMA)
+    return df.mapInArrow(run, RECEIPT_SCHEMA).checkpoint()

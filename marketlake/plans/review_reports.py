@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import hours_between
 from marketlake.functions.text import single_line, words
-from marketlake.operators.broadcast import bounded_broadcast
 from marketlake.operators.delivery import delay_bucket
 from marketlake.plans import inputs
 from marketlake.plans.sql_common import CLEAN_REVIEWS, CURRENT_ORDERS, with_ctes
@@ -77,36 +76,26 @@ SELECT review_id, order_id,
 FROM clean_reviews WHERE review_comment_message IS NOT NULL"""
 
 
-# Distinct (token, word) pairs the word count may broadcast.
-VOCABULARY_ROWS = 2_000_000
-
-
 def review_word_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of each word in review messages and the reviews using it.
 
-    Messages are split on the JVM into raw tokens (runs of letters and
-    combining marks, which canonical composition can only change within a
-    run).  Only the distinct tokens go through Unicode normalisation, so the
-    Python work grows with the vocabulary, not with the volume of text.  Each
-    token maps to its words (letter runs of the composed, lower-cased token),
-    the mapping is joined back, and one aggregate counts every occurrence and
-    each review's distinct words.
+    Only messages with characters from U+0300 on can change under Unicode
+    composition, so only those pass through Python.  Each message gives its
+    words and its distinct words, and one aggregate, combined before the
+    shuffle, counts both.
     """
-    rows = (inputs.reviews(spark, base_dir).where(F.col("review_comment_message").isNotNull())
-            .select(F.monotonically_increasing_id().alias("rid"),
-                    F.regexp_extract_all("review_comment_message", F.lit(r"[\p{L}\p{M}]+"), 0)
-                    .alias("tokens")))
-    uses = (rows.select("rid", F.explode("tokens").alias("token"))
-            .groupBy("rid", "token").agg(F.count(F.lit(1)).alias("n")))
-    vocabulary = uses.select("token").distinct()
-    spelled = vocabulary.select("token", F.explode(words(F.col("token"))).alias("word"))
-    # A common token ("de") appears in most reviews: the vocabulary side is
-    # broadcast once proven small, so the join never gathers a token's uses.
-    per_review = (uses.join(bounded_broadcast(spelled, VOCABULARY_ROWS), "token")
-                  .groupBy("rid", "word").agg(F.sum("n").alias("n")))
-    return per_review.groupBy("word").agg(
-        F.sum("n").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).cast("bigint").alias("reviews"))
+    messages = (inputs.reviews(spark, base_dir).where(F.col("review_comment_message").isNotNull())
+                .select(F.col("review_comment_message").alias("message")))
+    composed = F.col("message").rlike(r"^[\x{0}-\x{2FF}]*$")
+    plain = messages.where(composed).select(
+        F.regexp_extract_all(F.lower("message"), F.lit(r"\p{L}+"), 0).alias("words"))
+    other = messages.where(~composed).select(words(F.col("message")).alias("words"))
+    once = F.transform(F.array_distinct("words"),
+                       lambda w: F.struct(w.alias("word"), F.lit(0).alias("n"), F.lit(1).alias("review")))
+    every = F.transform("words",
+                        lambda w: F.struct(w.alias("word"), F.lit(1).alias("n"), F.lit(0).alias("review")))
+    return (plain.union(other).select(F.explode(F.concat(every, once)).alias("use")).select("use.*")
+            .groupBy("word").agg(F.sum("n").alias("occurrences"), F.sum("review").alias("reviews")))
 
 
 REVIEW_WORD_FREQUENCY_SQL = with_ctes(CLEAN_REVIEWS) + """,

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import year_month
 from marketlake.functions.geo import haversine_km
-from marketlake.operators.broadcast import bounded_broadcast
 from marketlake.plans import inputs
 from marketlake.plans.geo_reports import zip_centroid_frame
 from marketlake.plans.sql_common import (CLEAN_CUSTOMERS, CLEAN_ITEMS, CLEAN_PRODUCTS,
@@ -21,10 +20,6 @@ from marketlake.plans.sql_common import (CLEAN_CUSTOMERS, CLEAN_ITEMS, CLEAN_PRO
 from marketlake.tables import read_table
 
 # A zip-prefix centroid table has one row per five-digit prefix, so at most
-# 100,000 rows; it is still broadcast only after that bound is proven.
-CENTROID_BROADCAST_ROWS = 100_000
-# The translation lookup does not grow with the orders; bound it all the same.
-CATEGORY_NAME_ROWS = 100_000
 
 
 def _takings():
@@ -252,7 +247,7 @@ def top_categories_by_revenue(spark: SparkSession, base_dir: str, k: int = 10) -
     names = (read_table(spark, base_dir, "category_translation")
              .groupBy("product_category_name")
              .agg(F.min("product_category_name_english").alias("english_name")))
-    return (top.join(bounded_broadcast(names, CATEGORY_NAME_ROWS), "product_category_name", "left")
+    return (top.join(names, "product_category_name", "left")
             .select(F.row_number().over(Window.orderBy(*order)).alias("position"),
                     "product_category_name", "english_name", "items", "revenue"))
 
@@ -310,9 +305,8 @@ FROM r GROUP BY 1, 2"""
 
 def seller_customer_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items and mean great-circle distance (km) per seller state and customer state."""
-    centroids = bounded_broadcast(
-        zip_centroid_frame(read_table(spark, base_dir, "shop_geolocation"))
-        .select("geolocation_zip_code_prefix", "lat", "lng"), CENTROID_BROADCAST_ROWS)
+    centroids = (zip_centroid_frame(read_table(spark, base_dir, "shop_geolocation"))
+                 .select("geolocation_zip_code_prefix", "lat", "lng"))
     seller_at = centroids.select(F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"),
                                  F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
     customer_at = centroids.select(

@@ -56,12 +56,11 @@ def write_by_purchase_month(df: DataFrame, path: str,
                             ts_column: str = "order_purchase_timestamp") -> None:
     """Store rows in one folder per purchase month ('YYYY-MM'; null has its own).
 
-    Only the months present in ``df`` are replaced; other months stay.  No
-    shuffle by month: a month can hold a large share of all rows, so each task
-    writes its own rows of every month it holds (the writer sorts locally).
+    Only the months present in ``df`` are replaced; other months stay.  Rows are
+    rebalanced by month, so a month has few files, and a large month is split.
     """
     rows = df.withColumn(PARTITION_COLUMN, year_month(F.col(ts_column)))
-    (rows.write.mode("overwrite")
+    (rows.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(path))
 

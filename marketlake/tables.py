@@ -12,7 +12,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table, stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, base_dir, name) for name in names}

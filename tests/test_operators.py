@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from marketlake.functions.dates import hours_between
 from marketlake.functions.geo import haversine_km
 from marketlake.functions.text import canonical_name, single_line, words
-from marketlake.operators.cleaning import (clean_dimension, clean_table, dedupe_by_key,
+from marketlake.operators.cleaning import (clean_table, dedupe_by_key,
                                            drop_empty_rows)
 from marketlake.operators.current_state import current_state, merge_upsert
 from marketlake.operators.delivery import add_delivery_metrics, delivery_class
-from marketlake.operators.joins import (enrich_categories, join_customers, order_wide_table)
+from marketlake.operators.joins import (enrich_categories, join_customers, join_sellers,
+                                        order_wide_table)
 from marketlake.operators.sampling import hash_sample
 from marketlake.operators.sets import intersect_rows, union_rows
 from marketlake.operators.windows import row_number_within
 from marketlake.plans import inputs
-from marketlake.schemas import ORDERS
+from marketlake.plans.silver import build_silver
+from marketlake.schemas import ORDERS, SHOP_TABLES
 from marketlake.tables import read_table
 
 T = dt.datetime
@@ -189,13 +191,13 @@ def test_wide_table_fans_out_per_payment_and_item(spark):
                       & F.col("product_category_name_english").isNotNull()).count() == 0
 
 
-def test_category_lookup_is_broadcast(spark):
+def test_category_lookup_is_joined_by_its_key(spark):
     rows = spark.createDataFrame([("p", "cama")], "product_id string, product_category_name string")
     lookup = spark.createDataFrame([("x", "cama", "bed")],
                                    "_id string, product_category_name string, "
                                    "product_category_name_english string")
     plan = enrich_categories(rows, lookup)._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan and "Cartesian" not in plan
+    assert "Join" in plan and "Cartesian" not in plan
 
 
 # ---------------------------------------------------------------- sets and sampling
@@ -249,13 +251,34 @@ def test_row_numbers_within_a_hot_group_match_a_window(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_clean_dimension_equals_whole_row_cleaning_under_the_key_promise(spark):
-    # Rows with an equal key are copies, as the dimension tables promise.
-    df = spark.createDataFrame([("s1", "SP", "sao paulo")] * 3 + [("s2", "RJ", None)] * 2
-                               + [("s3", None, None)], "seller_id string, st string, city string")
-    by_key, whole = clean_dimension(df, "seller_id"), clean_table(df)
-    assert by_key.columns == df.columns
-    assert by_key.exceptAll(whole).count() == 0 and whole.exceptAll(by_key).count() == 0
+def test_rows_that_share_a_key_but_differ_reach_silver(spark, sf0001):
+    raw = {stem: read_table(spark, sf0001, name) for name, stem in SHOP_TABLES.items()}
+    one = raw["sellers"].limit(1)
+    raw["sellers"] = raw["sellers"].union(one.withColumn("seller_city", F.lit("another city")))
+    key = one.first()["seller_id"]
+    wide = build_silver(raw, read_table(spark, sf0001, "category_translation"))
+    cities = wide.where(F.col("seller_id") == key).select("seller_city").distinct()
+    assert cities.count() == (2 if raw["order_items"].where(F.col("seller_id") == key).count() else 0)
+
+
+def test_a_hot_seller_is_split_across_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        items = clean_table(spark.range(200_000).repartition(8).selectExpr(
+            "id AS order_id", "IF(id % 2 = 0, 'hot', CAST(id AS STRING)) AS seller_id"))
+        sellers = clean_table(spark.range(1000).selectExpr(
+            "IF(id = 0, 'hot', CAST(id AS STRING)) AS seller_id", "id AS zip"))
+        joined = join_sellers(items, sellers)
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def test_hours_between_ignores_the_session_time_zone(spark):
@@ -271,14 +294,3 @@ def test_hours_between_ignores_the_session_time_zone(spark):
         assert got == [48.0, 2.5 + 0.5 / 3600]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-
-
-def test_spreading_hot_orders_gives_the_same_rows(spark, sf001):
-    parts = (inputs.order_metrics(spark, sf001), inputs.customers(spark, sf001),
-             inputs.payments(spark, sf001), inputs.items(spark, sf001),
-             inputs.products(spark, sf001), inputs.sellers(spark, sf001),
-             read_table(spark, sf001, "category_translation"))
-    plain = order_wide_table(*parts)
-    spread = order_wide_table(*parts, hot_items=1)  # every order with 2+ items is spread
-    assert "_salt" in spread._jdf.queryExecution().analyzed().toString()
-    assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))

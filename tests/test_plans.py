@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from marketlake.operators.broadcast import bounded_broadcast
 from marketlake.plans import customer_reports, geo_reports, order_reports, sales_reports, silver
 
 
@@ -43,14 +42,3 @@ def test_top_k_reports_do_not_sort_everything(spark, sf001):
 def test_approximate_distinct_counts_merge_sketches_before_the_shuffle(spark, sf001):
     plan = plan_of(customer_reports.approx_distinct_customers_by_state(spark, sf001))
     assert "partial_approx_count_distinct" in plan
-
-
-def test_broadcast_only_within_the_proven_bound(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    within = big.join(bounded_broadcast(small, max_rows=10), "k")
-    beyond = big.join(bounded_broadcast(small, max_rows=9), "k")
-    # The hint is set only when the row bound holds.
-    assert "ResolvedHint" in within._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in beyond._jdf.queryExecution().analyzed().toString()
-    assert "BroadcastHashJoin" in plan_of(within)

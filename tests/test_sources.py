@@ -145,7 +145,10 @@ def test_hand_over_passes_every_row_in_bounded_batches(spark, scratch):
         batch.to_parquet(f"{seen}/{partition_id}-{batch_no}.parquet")
 
     df = spark.range(2500).repartition(3)
-    receipts = hand_over(df, store, batch_rows=400).collect()
+    stored = hand_over(df, store, batch_rows=400)
+    assert spark.read.parquet(seen).count() == 2500  # handed over inside the call
+    stored.count()
+    receipts = stored.collect()
     assert sum(r.rows for r in receipts) == 2500 and max(r.rows for r in receipts) <= 400
     assert spark.read.parquet(seen).count() == 2500
 
@@ -241,3 +244,30 @@ def test_discovery_reads_single_line_tables_in_splits(spark, scratch):
     found = csv.bronze_discover(spark, f"{scratch}/raw", multi_line={"notes"})
     assert found["notes"].count() == 2 and found["plain"].count() == 1
     assert "a\nb" in {r.v for r in found["notes"].collect()}
+
+
+def test_declared_columns_are_matched_by_the_header(spark, scratch):
+    with open(f"{scratch}/t.csv", "w") as file:
+        file.write("customer,id\nann,1\nbob,2\n")
+    schema = "id int, customer string"
+    typed = spark.createDataFrame([], schema).schema
+    for multi_line in (True, False):
+        back = csv.csv_scan(spark, f"{scratch}/t.csv", schema=typed, multi_line=multi_line)
+        assert [tuple(r) for r in back.orderBy("id").collect()] == [(1, "ann"), (2, "bob")]
+
+
+def test_status_views_keep_case_apart_and_a_refused_publish_changes_nothing(spark, scratch):
+    def write(name, rows):
+        spark.createDataFrame(rows, "order_status string, n int").write.parquet(f"{scratch}/{name}")
+        return f"{scratch}/{name}"
+
+    first, second = write("a", [("delivered", 1), ("Delivered", 2)]), write("b", [("delivered", 3)])
+    gold.silver_to_gold(spark, first, f"{scratch}/gold", replace=True)
+    lower = gold.order_status_view(spark, first, "delivered")
+    upper = gold.order_status_view(spark, first, "Delivered")
+    assert [r.n for r in lower.collect()] == [1] and [r.n for r in upper.collect()] == [2]
+    names = [r.viewName for r in spark.sql("SHOW VIEWS IN gold LIKE 'orders_delivered*'").collect()]
+    assert len(names) >= 2
+    with pytest.raises(gold.PublishError):
+        gold.silver_to_gold(spark, second, f"{scratch}/gold")
+    assert spark.table(f"gold.{gold.VIEW}").count() == 2
