@@ -110,33 +110,54 @@ RELATIONS = [
 ]
 
 
+def _keys(df: DataFrame, relations: list[tuple[str, str]]) -> DataFrame:
+    """(relation, k): one row per non-null key that each row of ``df`` holds, for each relation."""
+    held = F.explode(F.array(*[F.struct(F.lit(name).alias("relation"), F.col(key).cast("string").alias("k"))
+                               for name, key in relations]))
+    return df.select(held.alias("held")).select("held.*").where(F.col("k").isNotNull())
+
+
+def _orphans(relations: list[str], children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Per relation: child rows with a key, those whose key has no parent, and their distinct keys.
+
+    Child rows are counted per key before the join, so a hot key costs nothing extra.
+    """
+    per_key = children.groupBy("relation", "k").agg(F.count(F.lit(1)).alias("n"))
+    marked = per_key.join(parents.distinct().withColumn("found", F.lit(True)), ["relation", "k"], "left")
+    orphan = F.col("found").isNull()
+    counted = marked.groupBy("relation").agg(
+        F.sum("n").alias("child_rows"), F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"))
+    names = children.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, relations))).alias("relation"))
+    return names.join(counted, "relation", "left").select(
+        "relation", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("child_rows", "orphan_rows", "orphan_keys")))
+
+
 def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
                 relation: str) -> DataFrame:
     """Child rows with a key, those whose key has no parent, and their distinct keys."""
-    # Child rows are pre-counted per key, so the join sees each key once and a
-    # hot key costs nothing extra.
-    per_key = (child.select(F.col(child_key).alias("k")).where(F.col("k").isNotNull())
-               .groupBy("k").agg(F.count(F.lit(1)).alias("n")))
-    parents = (parent.select(F.col(parent_key).alias("k")).where(F.col("k").isNotNull())
-               .distinct().withColumn("found", F.lit(True)))
-    marked = per_key.join(parents, "k", "left")
-    orphan = F.col("found").isNull()
-    return marked.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("child_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count_if(orphan).alias("orphan_keys"),
-    ).select(F.lit(relation).alias("relation"), "child_rows", "orphan_rows", "orphan_keys")
+    return _orphans([relation], _keys(child, [(relation, child_key)]), _keys(parent, [(relation, parent_key)]))
 
 
 def orphan_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orphaned child rows and keys for every relation between the tables."""
-    def table(name: str) -> DataFrame:
-        df = read_table(spark, base_dir, name)
-        return df if name == "category_translation" else clean_table(df)
-
-    return _union([
-        orphan_keys(table(c), ck, table(p), pk, f"{c}.{ck}>{p}.{pk}")
-        for c, ck, p, pk in RELATIONS])
+    """Orphaned child rows and keys for every relation between the tables.
+
+    Each child table is cleaned once for all its relations.  Parents give only their keys,
+    so their raw rows do.
+    """
+    names = {r: f"{r[0]}.{r[1]}>{r[2]}.{r[3]}" for r in RELATIONS}
+
+    def keys(table: int, key: int, clean: bool) -> DataFrame:
+        found = []
+        for name in dict.fromkeys(r[table] for r in RELATIONS):
+            df = read_table(spark, base_dir, name)
+            found.append(_keys(clean_table(df) if clean else df,
+                               [(names[r], r[key]) for r in RELATIONS if r[table] == name]))
+        return _union(found)
+
+    return _orphans(list(names.values()), keys(0, 1, True), keys(2, 3, False))
 
 
 def order_validation_reason(orders: DataFrame):

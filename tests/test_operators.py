@@ -264,7 +264,9 @@ def test_rows_that_share_a_key_but_differ_reach_silver(spark, sf0001):
 def test_a_hot_seller_is_split_across_tasks(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                # A partition is split by the tasks that wrote it, so these small ones must stay many.
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
     before = {k: spark.conf.get(k) for k in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
