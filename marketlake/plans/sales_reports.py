@@ -19,8 +19,6 @@ from marketlake.plans.sql_common import (CLEAN_CUSTOMERS, CLEAN_ITEMS, CLEAN_PRO
                                          CLEAN_REVIEWS, CLEAN_SELLERS, CURRENT_ORDERS, with_ctes)
 from marketlake.tables import read_table
 
-# A zip-prefix centroid table has one row per five-digit prefix, so at most
-
 
 def _takings():
     """Price plus freight of an item, a missing price counting as zero."""
@@ -67,6 +65,80 @@ FROM current_orders o LEFT JOIN clean_items i ON i.order_id = o.order_id
 GROUP BY 1"""
 
 
+def daily_revenue_deviation(spark: SparkSession, base_dir: str, days: int = 28) -> DataFrame:
+    """How far each day's takings stray from the ``days`` calendar days before it.
+
+    Every calendar day from the first to the last purchase has a row.  Each day adds its
+    revenue to the days that look back on it, so no window gathers the series in one task.
+    """
+    daily = (daily_orders_revenue(spark, base_dir).where(F.col("purchase_date").isNotNull())
+             .select("purchase_date", "revenue"))
+    span = daily.agg(F.min("purchase_date").alias("first"), F.max("purchase_date").alias("last"))
+    calendar = (span.where(F.col("first").isNotNull())
+                .select(F.explode(F.sequence("first", "last")).alias("purchase_date")))
+    series = calendar.join(daily, "purchase_date", "left").select(
+        "purchase_date", F.coalesce("revenue", F.lit(0)).cast("decimal(23,2)").alias("revenue"))
+    revenue = F.col("revenue").cast("double")
+    before = (series.select("purchase_date", "revenue",
+                            F.explode(F.sequence(F.lit(1), F.lit(days))).alias("later"))
+              .groupBy(F.date_add("purchase_date", F.col("later")).alias("purchase_date"))
+              .agg(F.count(F.lit(1)).alias("n"), F.avg(revenue).alias("expected"),
+                   F.stddev_pop(revenue).alias("spread"),
+                   (F.min("revenue") < F.max("revenue")).alias("varies"))
+              .where(F.col("n") == days))
+    return series.join(before, "purchase_date", "left").select(
+        "purchase_date", "revenue", "expected",
+        F.when(F.col("varies"), (revenue - F.col("expected")) / F.col("spread")).alias("score"))
+
+
+DAILY_REVENUE_DEVIATION_SQL = f"""
+WITH daily AS (SELECT * FROM ({DAILY_ORDERS_REVENUE_SQL}) d WHERE purchase_date IS NOT NULL),
+calendar AS (
+  SELECT CAST(unnest(generate_series(min(purchase_date), max(purchase_date), INTERVAL 1 DAY)) AS DATE)
+           AS purchase_date FROM daily),
+series AS (
+  SELECT c.purchase_date, CAST(coalesce(d.revenue, 0) AS DECIMAL(23,2)) AS revenue
+  FROM calendar c LEFT JOIN daily d ON c.purchase_date = d.purchase_date),
+past AS (
+  SELECT *, count(*) OVER w AS n, avg(CAST(revenue AS DOUBLE)) OVER w AS mean,
+         stddev_pop(CAST(revenue AS DOUBLE)) OVER w AS spread,
+         min(revenue) OVER w AS low, max(revenue) OVER w AS high
+  FROM series WINDOW w AS (ORDER BY purchase_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT purchase_date, revenue, CASE WHEN n = 28 THEN mean END AS expected,
+       CASE WHEN n = 28 AND low < high THEN (revenue - mean) / spread END AS score
+FROM past"""
+
+
+def late_delivery_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late orders per purchase month and cause: a late hand-over by the seller or a slow carrier.
+
+    The seller is the cause when the carrier got the order after the latest shipping limit
+    of its items.  Without a hand-over time or items the cause is unknown.
+    """
+    limits = read_table(spark, base_dir, "shop_order_items").groupBy("order_id").agg(
+        F.max("shipping_limit_date").alias("ship_by"))
+    late = inputs.current_orders(spark, base_dir).where(F.col("delay_days") > 0)
+    handed = F.col("order_delivered_carrier_date")
+    cause = (F.when(handed.isNull() | F.col("ship_by").isNull(), "unknown")
+             .when(handed > F.col("ship_by"), "seller").otherwise("carrier"))
+    return (late.join(limits, "order_id", "left")
+            .groupBy(year_month(F.col("order_purchase_timestamp")).alias("purchase_month"),
+                     cause.alias("cause"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.avg("delay_days").alias("avg_delay_days")))
+
+
+LATE_DELIVERY_CAUSES_SQL = with_ctes(CURRENT_ORDERS) + """
+SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS purchase_month,
+       CASE WHEN o.order_delivered_carrier_date IS NULL OR i.ship_by IS NULL THEN 'unknown'
+            WHEN o.order_delivered_carrier_date > i.ship_by THEN 'seller'
+            ELSE 'carrier' END AS cause,
+       count(*) AS orders, avg(o.delay_days) AS avg_delay_days
+FROM current_orders o
+LEFT JOIN (SELECT order_id, max(shipping_limit_date) AS ship_by FROM shop_order_items GROUP BY 1) i
+  ON o.order_id = i.order_id
+WHERE o.delay_days > 0 GROUP BY 1, 2"""
+
+
 def monthly_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items, revenue and freight per purchase month and product category."""
     orders = inputs.current_orders(spark, base_dir).select(

@@ -142,7 +142,7 @@ def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_dedupe_within_watermark(stream: DataFrame, output_path: str, checkpoint: str,
-                                  delay: dt.timedelta = dt.timedelta(days=30),
+                                  delay: dt.timedelta,
                                   available_now: bool = True) -> StreamingQuery:
     """Drop repeated order rows, keeping duplicate state only within the watermark.
 
