@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ SHINGLE = 5
 ROWS = 2
 LEAST_SENTENCE = 8
 LONG_SENTENCE = 40
+MOST_SEEN = 1_000_000
 BREAK = re.compile(r"(?<![.!?])[.!?]\s+|\n")
 WORD = re.compile(r"\S+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -64,8 +66,9 @@ def split_sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
         start = end
 
 
-def _sentences(batches: Iterable[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
-    factors = _mix(np.arange(1, bands * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+def _sentences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every sentence with its place; its shingles only where the task first meets it."""
+    seen: set[int] = set()
     for batch in batches:
         places: list[tuple[int, int, int, int, int]] = []
         words: list[str] = []
@@ -89,22 +92,38 @@ def _sentences(batches: Iterable[pa.RecordBatch], bands: int) -> Iterator[pa.Rec
         shingles = rolled[np.repeat(firsts, sizes) + inside]
         offsets = np.cumsum(sizes) - sizes
         content = np.add.reduceat(_mix(shingles + inside.astype(np.uint64)), offsets)
-        least = [np.minimum.reduceat(_mix(shingles * f), offsets) for f in factors]
-        keys = [_mix(_mix(least[i] + np.uint64(i)) + least[i + 1]) for i in range(0, len(least), ROWS)]
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.arange(len(doc) + 1) * bands, pa.int32()),
-            pa.array(np.stack(keys, axis=1).ravel().view(np.int64)))
+        new = []
+        for key in content.tolist():
+            new.append(key not in seen)
+            seen.add(key)
+        if len(seen) > MOST_SEEN:
+            seen.clear()
         data = pa.Array.from_buffers(pa.binary(), len(doc), [
             None, pa.py_buffer(np.append(offsets * 4, 4 * len(shingles)).astype(np.int32)),
             pa.py_buffer(shingles.astype(np.uint32))])
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc), *(pa.array(c.astype(np.int32)) for c in (start, end, before, count)),
-             pa.array(content.view(np.int64)), lists, data],
-            ["doc_id", "start", "end", "word", "words", "content", "bands", "shingles"])
+             pa.array(content.view(np.int64)), pc.if_else(pa.array(new), data, None)],
+            ["doc_id", "start", "end", "word", "words", "content", "shingles"])
+
 
+SENTENCES = "doc_id long, start int, end int, word int, words int, content long, shingles binary"
 
-SENTENCES = ("doc_id long, start int, end int, word int, words int, content long, "
-             "bands array<long>, shingles binary")
+
+def _bands(batches: Iterable[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
+    """One row per sentence and band: a hash of ``ROWS`` MinHash values of its shingles."""
+    factors = _mix(np.arange(1, bands * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        sizes = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64) // 4
+        shingles = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).astype(np.uint64)
+        offsets = np.cumsum(sizes) - sizes
+        least = [np.minimum.reduceat(_mix((shingles + np.uint64(1)) * f), offsets) for f in factors]
+        keys = [_mix(_mix(least[i] + np.uint64(i)) + least[i + 1]) for i in range(0, len(least), ROWS)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch.column(0).to_numpy(), bands)),
+             pa.array(np.stack(keys, axis=1).ravel().view(np.int64))], ["content", "band"])
 
 
 def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -161,15 +180,17 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     folder = new_work_dir(spark, "sentences")
     (docs.where(F.col(id_column).isNotNull())
      .select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-     .mapInArrow(partial(_sentences, bands=bands), SENTENCES).write.parquet(folder))
+     .mapInArrow(_sentences, SENTENCES).write.parquet(folder, compression="zstd"))
     sentences = spark.read.schema(SENTENCES).parquet(folder)
 
-    banded = sentences.select("content", F.explode("bands").alias("band"))
-    crowded = (banded.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("b"))
+    shingled = sentences.where("shingles IS NOT NULL").select("content", "shingles")
+    banded = shingled.mapInArrow(partial(_bands, bands=bands), "content long, band long")
+    short = F.col("content").bitwiseAND(0xFFFFFFFF)  # half of a hash tells two sentences apart
+    crowded = (banded.groupBy("band").agg(F.min(short).alias("a"), F.max(short).alias("b"))
                .where("a != b").select("band").checkpoint())
     # Equal sentences are merged before the rows of a band meet in one task.
     met = banded.join(crowded, "band").groupBy("band", "content").count().drop("count").checkpoint()
-    sets = (sentences.select("content", "shingles").join(met.select("content").distinct(), "content", "left_semi")
+    sets = (shingled.join(met.select("content").distinct(), "content", "left_semi")
             .groupBy("content").agg(F.min("shingles").alias("shingles")))
     links = (met.join(sets, "content").repartition("band").sortWithinPartitions("band", "content")
              .mapInArrow(partial(_verify, similarity=similarity), "a long, b long"))
@@ -186,7 +207,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     lows = several.groupBy("root").agg(F.min("low").alias("kept"), F.max("high").alias("last")).where("kept < last")
     keepers = (alone.where("low < high").select("content", F.col("low").alias("kept"))
                .union(several.join(lows, "root").select("content", "kept")))
-    copied = (sentences.drop("bands", "shingles").join(keepers, "content").where("doc_id != kept"))
+    copied = (sentences.drop("shingles").join(keepers, "content").where("doc_id != kept"))
 
     by_place = Window.partitionBy("doc_id").orderBy("word", "start")
     behind = F.lag(F.col("word") + F.col("words")).over(by_place)
