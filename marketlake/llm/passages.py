@@ -1,43 +1,35 @@
-"""Passages that repeat across documents, found by MinHash over their sentences.
+"""Passages that repeat across documents, found by short windows of words.
 
-Sentences of eight words or more are the paragraphs compared. A copied passage keeps its
-inner sentences wherever it is pasted, so runs of repeated sentences show it. Equal
-sentences are merged first. Distinct ones meet in bands of MinHash values and are linked
-when the exact Jaccard similarity of their five-word shingles is high enough.
+Windows of eight words are chosen by their content alone, so a copy shows the same ones
+wherever it is pasted. A window that a document of a smaller id holds too is followed word
+by word to both ends of the copy. Every window meets only the document that keeps it, so
+the work grows with the text and not with the number of copies.
 """
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.components import connected_components
-from marketlake.llm.tasks import bound_batches, complete_groups, lowest_reachable, runs
-from marketlake.session import new_work_dir
+from marketlake.llm.tasks import bound_batches, runs
 from marketlake.tables import read_table
 
-SHINGLE = 5
-ROWS = 2
-LEAST_SENTENCE = 8
-LONG_SENTENCE = 40
-MOST_SEEN = 1_000_000
-BREAK = re.compile(r"(?<![.!?])[.!?]\s+|\n")
-WORD = re.compile(r"\S+")
+SPAN = 8
+#: Of so many neighbouring windows at least one is compared; chosen ones leave no word between them.
+REACH = 8
+AROUND = REACH - 1
+MOST_CHARS = 4_000_000
+MOST_BITS = 27
+PARTS = 64
+SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
 MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def bands_for(similarity: float, recall: float, rows: int = ROWS) -> int:
-    """The fewest bands of ``rows`` values by which pairs of ``similarity`` meet with ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
+NONE = np.uint64(2**64 - 1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -45,181 +37,203 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def split_sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, end and lower-case words of each sentence, line breaks ending one too.
+def _over_neighbours(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``pick`` over each run of ``REACH`` (a power of two) neighbours."""
+    step = 1
+    while step < REACH:
+        values = pick(values[:-step], values[step:])
+        step *= 2
+    return values
+
+
+def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ids, and per word its text, start, end and hash; then the chosen windows and their hashes.
 
-    Text that runs on without a sentence end is cut after about every sixteenth word, chosen
-    by its hash, so that copies of it are cut alike wherever they stand.
+    A window is chosen if its hash is the least of ``REACH`` neighbours, or if it opens or
+    closes a sentence of at least its length.
     """
-    start = 0
-    for end in [*(m.end() for m in BREAK.finditer(text)), len(text)]:
-        words = text[start:end].lower().split()
-        if len(words) > LONG_SENTENCE:
-            first = 0
-            ends = [m.end() for m in WORD.finditer(text, start, end)]
-            for i, word in enumerate(words[:-1], 1):
-                if i - first >= LEAST_SENTENCE and xxhash.xxh64_intdigest(word) % 16 == 0:
-                    yield start, ends[i - 1], words[first:i]
-                    start, first = ends[i - 1], i
-            words = words[first:]
-        yield start, end, words
-        start = end
-
-
-def _sentences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every sentence with its place; its shingles only where the task first meets it."""
-    seen: set[int] = set()
     for batch in batches:
-        places: list[tuple[int, int, int, int, int]] = []
-        words: list[str] = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            before = 0
-            for start, end, own in split_sentences(text.as_py() or ""):
-                if len(own) >= LEAST_SENTENCE:
-                    places.append((doc, start, end, before, len(own)))
-                    words += own
-                before += len(own)
-        if not places:
+        ids, texts = batch.column(0).to_numpy(), [t or "" for t in batch.column(1).to_pylist()]
+        sizes = np.array([len(t) + 1 for t in texts], np.int64)
+        slices = np.cumsum(sizes) // MOST_CHARS
+        for s, e in zip(*runs(slices)):
+            joined = "\n".join(texts[s:e])
+            codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+            edges = np.flatnonzero(np.diff(SPACE[np.minimum(codes, len(SPACE) - 1)], prepend=True, append=True))
+            start, end = edges[::2], edges[1::2]
+            count = len(start) - SPAN + 1
+            if count < 1:
+                continue
+            words = np.fromiter(map(xxhash.xxh64_intdigest, joined.lower().split()), np.uint64, len(start))
+            firsts = np.cumsum(sizes[s:e]) - sizes[s:e]
+            text = np.searchsorted(firsts, start, "right") - 1
+            last = codes[end - 1]
+            closes = (last == ord(".")) | (last == ord("!")) | (last == ord("?"))
+            after = np.searchsorted(start, np.flatnonzero(codes == ord("\n")))
+            closes[after[after > 0] - 1] = True
+            rolled = np.zeros(count, np.uint64)
+            for k in range(SPAN):
+                rolled = _mix(rolled + words[k:k + count])
+            inside = text[:count] == text[SPAN - 1:]
+            rolled[~inside] = NONE
+            least = _over_neighbours(np.minimum, np.pad(rolled, AROUND, constant_values=NONE))
+            chosen = _over_neighbours(np.maximum, least) == rolled
+            closed = np.cumsum(closes)
+            whole = closed[SPAN - 2:-1] == closed[:count] - closes[:count]
+            chosen |= whole & (np.append(True, closes[:count - 1]) | closes[SPAN - 1:])
+            at = np.flatnonzero(chosen & inside)
+            yield ids[s:e], text, start - firsts[text], end - firsts[text], words, at, rolled[at]
+
+
+def _hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, text, _, _, _, at, hashes in _windows(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[text[at]])],
+                                         ["window", "doc_id"])
+
+
+PLACES = "key long, doc_id long, word int, start int, near binary, edges binary"
+
+
+def _fixed(rows: np.ndarray) -> pa.Array:
+    """One binary value per row."""
+    data = pa.py_buffer(np.ascontiguousarray(rows))
+    return pa.Array.from_buffers(pa.binary(rows.shape[1] * rows.itemsize), len(rows), [None, data]).cast(pa.binary())
+
+
+def _places(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Where the windows stand that may repeat, with the hashes and edges of the words around.
+
+    A window that very many documents hold is dealt over ``PARTS`` keys, and the document
+    that keeps it is present under each of them.
+    """
+    bitmap, common, keeps = shared.value
+    mask = np.uint64(len(bitmap) * 8 - 1)
+    before, behind = -np.arange(1, AROUND + 1), np.arange(SPAN, SPAN + AROUND)
+    for ids, text, start, end, words, at, hashes in _windows(batches):
+        bits = (hashes & mask).astype(np.int64)
+        met = (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+        at, hashes = at[met], hashes[met]
+        doc = ids[text[at]]
+        key, copies = hashes.view(np.int64).copy(), np.ones(len(at), np.int64)
+        part = _mix(doc.astype(np.uint64) + MIX) % np.uint64(PARTS)
+        if len(common):
+            found = np.minimum(np.searchsorted(common, key), len(common) - 1)
+            spread = common[found] == key
+            copies[spread & (keeps[found] == doc)] = PARTS
+            row = np.repeat(np.arange(len(at)), copies)
+            nth = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
+            part = np.where(copies[row] > 1, nth.astype(np.uint64), part[row])
+            key = np.where(spread[row], _mix(hashes[row] + part + np.uint64(1)).view(np.int64), key[row])
+            at, doc = at[row], doc[row]
+        first = np.searchsorted(text, text[at])
+        for i in range(0, len(at), 10_000):
+            own = at[i:i + 10_000]
+            around = own[:, None] + np.concatenate([before, behind])
+            held = np.clip(around, 0, len(text) - 1)
+            there = (held == around) & (text[held] == text[own][:, None])
+            near = np.where(there, np.maximum(words[held].astype(np.uint32), 1), 0).astype(np.uint32)
+            left, right = held[:, :AROUND], np.minimum(own[:, None] + np.arange(SPAN - 1, SPAN + AROUND), len(text) - 1)
+            edges = np.concatenate([start[own][:, None] - start[left], end[right] - start[own][:, None]], axis=1)
+            # Bytes of equal weight stand together, which compresses well.
+            planes = edges.astype(np.int32).view(np.uint8).reshape(len(own), -1, 4).transpose(0, 2, 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[i:i + 10_000]), pa.array(doc[i:i + 10_000]),
+                 pa.array((own - first[i:i + 10_000]).astype(np.int32)), pa.array(start[own].astype(np.int32)),
+                 _fixed(near), _fixed(planes.reshape(len(own), -1))],
+                ["key", "doc_id", "word", "start", "near", "edges"])
+
+
+def _follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The copy around each window, followed in the first document that holds the window."""
+    keeper = None
+    for batch in batches:
+        if batch.num_rows == 0:
             continue
-        doc, start, end, before, count = (np.array(c, np.int64) for c in zip(*places))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-        rolled = np.zeros(len(words) - SHINGLE + 1, np.uint64)
-        for k in range(SHINGLE):
-            rolled = _mix(rolled + hashes[k:k + len(rolled)])
-        sizes = count - SHINGLE + 1
-        firsts = np.cumsum(count) - count  # shingles do not run on into the next sentence
-        inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        shingles = rolled[np.repeat(firsts, sizes) + inside]
-        offsets = np.cumsum(sizes) - sizes
-        content = np.add.reduceat(_mix(shingles + inside.astype(np.uint64)), offsets)
-        new = []
-        for key in content.tolist():
-            new.append(key not in seen)
-            seen.add(key)
-        if len(seen) > MOST_SEEN:
-            seen.clear()
-        data = pa.Array.from_buffers(pa.binary(), len(doc), [
-            None, pa.py_buffer(np.append(offsets * 4, 4 * len(shingles)).astype(np.int32)),
-            pa.py_buffer(shingles.astype(np.uint32))])
+        table = pa.Table.from_batches([batch] if keeper is None else [keeper, batch]).combine_chunks()
+        starts, ends = runs(table["key"].to_numpy())
+        lead = np.repeat(starts, ends - starts)
+        keeper = table.slice(int(starts[-1]), 1).to_batches()[0]
+        doc = table["doc_id"].to_numpy()
+        copied = np.flatnonzero(doc != doc[lead])
+        if not len(copied):
+            continue
+        near = np.frombuffer(b"".join(table["near"].to_pylist()), np.uint32).reshape(len(doc), 2, AROUND)
+        same = (near[copied] == near[lead[copied]]) & (near[copied] > 0)
+        left, right = np.cumprod(same, axis=2).sum(axis=2).T
+        planes = np.frombuffer(b"".join(table["edges"].to_pylist()), np.uint8).reshape(len(doc), 4, -1)[copied]
+        edges = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int32)[:, :, 0]
+        row = np.arange(len(copied))
+        word, start = (table[c].to_numpy()[copied] for c in ("word", "start"))
+        back = np.where(left > 0, edges[row, left - 1], 0)
+        columns = (word - left, word + SPAN + right, start - back, start + edges[row, AROUND + right])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc), *(pa.array(c.astype(np.int32)) for c in (start, end, before, count)),
-             pa.array(content.view(np.int64)), pc.if_else(pa.array(new), data, None)],
-            ["doc_id", "start", "end", "word", "words", "content", "shingles"])
+            [pa.array(doc[copied]), *(pa.array(c.astype(np.int32)) for c in columns), pa.array(doc[lead[copied]])],
+            ["doc_id", "word", "stop", "start", "end", "kept"])
 
 
-SENTENCES = "doc_id long, start int, end int, word int, words int, content long, shingles binary"
+COPIES = "doc_id long, word int, stop int, start int, end int, kept long"
 
 
-def _bands(batches: Iterable[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
-    """One row per sentence and band: a hash of ``ROWS`` MinHash values of its shingles."""
-    factors = _mix(np.arange(1, bands * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        sizes = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64) // 4
-        shingles = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).astype(np.uint64)
-        offsets = np.cumsum(sizes) - sizes
-        least = [np.minimum.reduceat(_mix((shingles + np.uint64(1)) * f), offsets) for f in factors]
-        keys = [_mix(_mix(least[i] + np.uint64(i)) + least[i + 1]) for i in range(0, len(least), ROWS)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(batch.column(0).to_numpy(), bands)),
-             pa.array(np.stack(keys, axis=1).ravel().view(np.int64))], ["content", "band"])
-
-
-def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """For each set, the lowest position reachable over pairs of at least that Jaccard similarity."""
-    sizes = np.array([len(s) for s in sets])
-    row = np.repeat(np.arange(len(sets)), sizes)
-    _, item = np.unique(np.concatenate(sets), return_inverse=True)
-    column = np.full(item.max() + 1, -1)
-    pairs = []
-    for i in range(0, len(sets), 128):
-        own = np.unique(item[(row >= i) & (row < i + 128)])
-        column[own] = np.arange(len(own))
-        held = column[item] >= 0
-        table = np.zeros((len(sets), len(own)), np.float32)
-        table[row[held], column[item[held]]] = 1
-        column[own] = -1
-        shared = table[i:i + 128] @ table.T
-        a, b = np.nonzero(shared >= similarity * (sizes[i:i + 128, None] + sizes[None, :] - shared) - 1e-4)
-        pairs.append((a + i, b))
-    return lowest_reachable(len(sets), pairs)
-
-
-def _verify(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    for table in complete_groups(batches, "band"):
-        content = table["content"].to_numpy()
-        a, b = [], []
-        for s, e in zip(*runs(table["band"].to_numpy())):
-            if e - s > 1:
-                own = content[s:e]
-                low = similar_sets([np.unique(np.frombuffer(x.as_py(), np.uint32))
-                                    for x in table["shingles"].slice(s, e - s)], similarity)
-                linked = low != np.arange(e - s)
-                a.append(own[linked])
-                b.append(own[low[linked]])
-        if a:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b)], ["a", "b"])
-
-
-def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float = 0.98,
-                      least_words: int = 25, gap: int = 12, id_column: str = "doc_id",
+def _repeating(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """A bitmap of the windows met twice, and the commonest ones with the documents that keep them.
+
+    The bitmap only spares work: its size is bounded, and a bit set for nothing does no harm.
+    """
+    met = (texts.mapInArrow(_hashes, "window long, doc_id long").groupBy("window")
+           .agg(F.count("*").alias("n"), F.min("doc_id").alias("kept")).where("n > 1").checkpoint())
+    distinct, total = met.agg(F.count("*"), F.sum("n")).first()
+    if not distinct:
+        return None
+    size = min(MOST_BITS, max(15, (32 * distinct).bit_length()))
+    bit = F.col("window").bitwiseAND((1 << size) - 1) + 1
+    blocks = (met.select(F.bitmap_bucket_number(bit).alias("block"), F.bitmap_bit_position(bit).alias("bit"))
+              .repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    bitmap = np.zeros((1 << size - 15, 4096), np.uint8)
+    for block, bits in blocks:
+        bitmap[block - 1] = np.frombuffer(bits, np.uint8)
+    common = met.where(F.col("n") > total / 2000).select("window", "kept").orderBy("window").collect()  # under 2000
+    windows, keeps = np.array([tuple(r) for r in common], np.int64).reshape(-1, 2).T
+    return bitmap.ravel(), windows, keeps
+
+
+def repeated_passages(docs: DataFrame, least_words: int = 25, gap: int = 12, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """Return the passages that documents share with documents of a smaller id.
 
-    Each row has ``doc_id``, ``start`` and ``end`` (code points, end exclusive), ``words``
-    (words in repeated sentences) and ``kept_in``, the ids of the documents that keep the
-    passage. Sentences join one passage while at most ``gap`` other words lie between them;
-    passages with fewer than ``least_words`` repeated words are left alone. Every group of
-    similar sentences stays in its document with the smallest id. Null and empty texts and
-    rows without an id give no passage; rows that repeat an id are one document.
+    Each row has ``doc_id``, ``start`` and ``end`` (code points, end exclusive), ``words`` and
+    ``kept_in``, the ids of the documents that keep the passage. All words of a row stand in
+    those documents too; upper and lower case count as equal. Shared spans with at most
+    ``gap`` other words between them count together, and are left alone when they have fewer
+    than ``least_words`` words in all. Every shared run of 15 words is found, and of shorter
+    ones at least those that open or close a sentence with eight words. Null and empty texts
+    and rows without an id give no passage; rows that repeat an id are one document.
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    bands = bands_for(similarity, recall)
-    folder = new_work_dir(spark, "sentences")
-    (docs.where(F.col(id_column).isNotNull())
-     .select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-     .mapInArrow(_sentences, SENTENCES).write.parquet(folder, compression="zstd"))
-    sentences = spark.read.schema(SENTENCES).parquet(folder)
-
-    shingled = sentences.where("shingles IS NOT NULL").select("content", "shingles")
-    banded = shingled.mapInArrow(partial(_bands, bands=bands), "content long, band long")
-    short = F.col("content").bitwiseAND(0xFFFFFFFF)  # half of a hash tells two sentences apart
-    crowded = (banded.groupBy("band").agg(F.min(short).alias("a"), F.max(short).alias("b"))
-               .where("a != b").select("band").checkpoint())
-    # Equal sentences are merged before the rows of a band meet in one task.
-    met = banded.join(crowded, "band").groupBy("band", "content").count().drop("count").checkpoint()
-    sets = (shingled.join(met.select("content").distinct(), "content", "left_semi")
-            .groupBy("content").agg(F.min("shingles").alias("shingles")))
-    links = (met.join(sets, "content").repartition("band").sortWithinPartitions("band", "content")
-             .mapInArrow(partial(_verify, similarity=similarity), "a long, b long"))
-    groups = connected_components(links)
-
-    spread = sentences.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    rooted = (spread.join(groups, spread["content"] == groups["node"], "left")
-              .where("component IS NOT NULL OR low < high")  # only these can repeat
-              .select("content", "low", "high", F.coalesce("component", "content").alias("root"))
-              .checkpoint())
-    # A group of one sentence needs no second look at the others of its group.
-    alone = rooted.join(groups.select(F.col("component").alias("root")).distinct(), "root", "left_anti")
-    several = rooted.join(groups.select(F.col("component").alias("root")).distinct(), "root", "left_semi")
-    lows = several.groupBy("root").agg(F.min("low").alias("kept"), F.max("high").alias("last")).where("kept < last")
-    keepers = (alone.where("low < high").select("content", F.col("low").alias("kept"))
-               .union(several.join(lows, "root").select("content", "kept")))
-    copied = (sentences.drop("shingles").join(keepers, "content").where("doc_id != kept"))
-
-    by_place = Window.partitionBy("doc_id").orderBy("word", "start")
-    behind = F.lag(F.col("word") + F.col("words")).over(by_place)
-    stepped = copied.withColumn("behind", behind)
-    numbered = stepped.withColumns({
-        "run": F.sum(F.when(F.col("word") - F.col("behind") <= gap, 0).otherwise(1)).over(by_place),
-        "new": F.when(F.col("word") < F.col("behind"), 0).otherwise(F.col("words")),
-    })
-    return (numbered.groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("new").alias("words"),
-                 F.array_sort(F.collect_set("kept")).alias("kept_in"))
-            .where(F.col("words") >= least_words)
+    texts = (docs.where(F.col(id_column).isNotNull())
+             .select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")))
+    repeating = _repeating(texts)
+    if repeating is None:
+        copies = spark.createDataFrame([], COPIES)
+    else:
+        shared = spark.sparkContext.broadcast(repeating)
+        copies = (texts.mapInArrow(partial(_places, shared=shared), PLACES)
+                  .repartition("key").sortWithinPartitions("key", "doc_id", "word")
+                  .mapInArrow(_follow, COPIES))
+
+    by_place = Window.partitionBy("doc_id").orderBy("word", "stop")
+    reached = F.max("stop").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (copies.withColumn("reached", reached)
+             .withColumn("span", F.sum(F.when(F.col("word") <= F.col("reached"), 0).otherwise(1)).over(by_place))
+             .groupBy("doc_id", "span")
+             .agg(F.min("word").alias("word"), F.max("stop").alias("stop"), F.min("start").alias("start"),
+                  F.max("end").alias("end"), F.array_sort(F.collect_set("kept")).alias("kept_in")))
+    by_span = Window.partitionBy("doc_id").orderBy("span")
+    far = F.col("word") - F.lag("stop").over(by_span) > gap
+    return (spans.withColumn("far", far.cast("int")).withColumn("run", F.sum(F.coalesce("far", F.lit(0))).over(by_span))
+            .withColumn("words", (F.col("stop") - F.col("word")).cast("long"))
+            .withColumn("all", F.sum("words").over(Window.partitionBy("doc_id", "run")))
+            .where(F.col("all") >= least_words)
             .select("doc_id", F.col("start").cast("long"), F.col("end").cast("long"), "words", "kept_in"))
 
 

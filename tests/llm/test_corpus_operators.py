@@ -159,6 +159,17 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
     assert shared[120:-1] not in cut[4] and all(cut[i] == texts[i] for i in (0, 1, 2, 3, 5)) and cut[7] is None
 
 
+def test_passages_are_found_without_sentence_ends(spark):
+    words = sentence(800, 60)[:-1].lower()
+    brief = " ".join(sentence(810 + i, 5) for i in range(10))
+    texts = [f"{sentence(1, 30)[:-1]} {words} {sentence(2, 30)}", f"{sentence(3, 40)} {brief} {sentence(4, 9)}",
+             f"{sentence(5, 33)[:-1]} {words} {sentence(6, 20)}", f"{sentence(7, 12)[:-1]} {brief} {sentence(8, 50)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (texts[r.doc_id][r.start:r.end], r.words, r.kept_in)
+             for r in passages.repeated_passages(docs).collect()}
+    assert found == {2: (words, 60, [0]), 3: (brief, 50, [1])}
+
+
 def test_lexicon_encoding_equals_the_tokenizers_library(spark, odd_docs):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
