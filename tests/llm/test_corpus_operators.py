@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -170,6 +171,17 @@ def test_passages_are_found_without_sentence_ends(spark):
     assert found == {2: (words, 60, [0]), 3: (brief, 50, [1])}
 
 
+def test_a_line_in_every_document_is_dealt_over_many_groups(spark):
+    line = sentence(830, 30)[:-1]
+    docs = spark.createDataFrame([(i, f"{sentence(1000 + i, 20)} {line} {i}.") for i in range(3000)],
+                                 "doc_id long, text string")
+    shared = spark.sparkContext.broadcast(passages._repeating(docs))
+    placed = docs.mapInArrow(partial(passages._places, shared=shared), passages.PLACES)
+    assert placed.groupBy("key").count().agg(F.max("count")).first()[0] < 150
+    found = passages.repeated_passages(docs)
+    assert found.where(F.col("words") == 30).count() == found.count() == 2999
+
+
 def test_lexicon_encoding_equals_the_tokenizers_library(spark, odd_docs):
     path = os.path.join(FOLDER, "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
