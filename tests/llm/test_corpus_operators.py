@@ -171,6 +171,14 @@ def test_passages_are_found_without_sentence_ends(spark):
     assert found == {2: (words, 60, [0]), 3: (brief, 50, [1])}
 
 
+def test_cutting_passages_keeps_the_words_between_them(spark):
+    first, second, between = sentence(820, 20), sentence(821, 20), sentence(822, 9)
+    texts = [f"{first} {second}", f"{sentence(9, 30)} {first} {between} {second} {sentence(10, 30)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in passages.cut_passages(docs, passages.repeated_passages(docs)).collect()}
+    assert cut[0] == texts[0] and cut[1].split() == f"{sentence(9, 30)} {between} {sentence(10, 30)}".split()
+
+
 def test_a_line_in_every_document_is_dealt_over_many_groups(spark):
     line = sentence(830, 30)[:-1]
     docs = spark.createDataFrame([(i, f"{sentence(1000 + i, 20)} {line} {i}.") for i in range(3000)],
