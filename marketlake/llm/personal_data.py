@@ -3,7 +3,8 @@
 A protected value is an e-mail, network address, card or phone number. A term reveals a
 value as far as their pointwise mutual information reaches the information content of the
 value itself: a name seen only beside one address identifies it as well as the address
-does. Both are estimated from co-occurrence counts over the whole corpus.
+does. Both are estimated from the numbers of distinct texts that hold the value, the term
+and both of them near each other, over the whole corpus.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.tasks import bound_batches
@@ -111,10 +112,10 @@ def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "spans", "near"])
 
 
-def _bitmap(terms: DataFrame) -> np.ndarray | None:
-    """A bitmap of fixed size with a bit set for the hash of each term; None without terms."""
+def _bitmap(rows: DataFrame, hashed: Column) -> np.ndarray | None:
+    """A bitmap of fixed size with a bit set for the hash in each row; None without rows."""
     mask = (1 << BITMAP_BITS) - 1
-    bits = terms.select(F.xxhash64("term").bitwiseAND(mask).alias("bit")).distinct().toPandas()["bit"]
+    bits = rows.select(hashed.bitwiseAND(mask).alias("bit")).distinct().toPandas()["bit"]
     if len(bits) == 0:
         return None
     found = np.zeros(1 << BITMAP_BITS, bool)
@@ -133,22 +134,46 @@ def _likely(text: str, bitmap: np.ndarray) -> list[str]:
 def _revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame | None:
     """Terms with the share of a protected value's information that they disclose."""
     spark = texts.sparkSession
-    near = found.select(F.explode("near").alias("n")).select("n.*").distinct().checkpoint()
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_CONTEXTS)
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("entity_n"))
-    bitmap = _bitmap(pairs)
+    near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.*").distinct().checkpoint()
+    known = (near.select("entity", "term", "context").distinct().groupBy("entity", "term").count()
+             .where(F.col("count") >= LEAST_CONTEXTS).select("entity", "term"))
+    pairs = (near.select("entity", "term", "text_key").distinct().groupBy("entity", "term")
+             .agg(F.count("*").alias("both")).join(known, ["entity", "term"]).checkpoint())
+    entities = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("entity_n"))
+    bitmap = _bitmap(pairs, F.xxhash64("term"))
     if bitmap is None:
         return None
-    shared = spark.sparkContext.broadcast(bitmap)
+    copies = found.groupBy("text_key").count().checkpoint()
+    copied = _bitmap(copies.where("count > 1"), F.col("text_key"))
+    shared = spark.sparkContext.broadcast((bitmap, copied))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Term counts of texts that occur once; texts that may have copies are listed by key."""
+        bitmap, copied = shared.value
         for batch in batches:
-            terms = [t for text in batch.column(1).to_pylist() for t in _likely(text or "", shared.value)]
-            counted = pa.array(terms, pa.string()).value_counts()
-            yield pa.RecordBatch.from_arrays([counted.field("values"), counted.field("counts")], ["term", "n"])
-
-    terms = texts.mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("term_n"))
-    total = F.lit(float(found.count()))
+            once, listed = [], []
+            for text in batch.column(1).to_pylist():
+                terms, key = _likely(text or "", bitmap), _key(text or "")
+                bit = key & (1 << BITMAP_BITS) - 1
+                if copied is not None and copied[bit >> 3] >> (bit & 7) & 1:
+                    listed.append((key, terms))
+                else:
+                    once += terms
+            counted = pa.array(once, pa.string()).value_counts()
+            keys = [None] * len(counted) + [k for k, _ in listed]
+            terms = [[t] for t in counted.field("values").to_pylist()] + [t for _, t in listed]
+            n = counted.field("counts").to_pylist() + [1] * len(listed)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(terms, pa.list_(pa.string())), pa.array(n, pa.int64())],
+                ["text_key", "terms", "n"])
+
+    counted = texts.mapInArrow(count, "text_key long, terms array<string>, n long").checkpoint()
+    # Copies have equal lists, so one of each is enough.
+    single = (counted.where("text_key IS NOT NULL").groupBy("text_key")
+              .agg(F.first("terms").alias("terms"), F.first("n").alias("n")))
+    terms = (counted.where("text_key IS NULL").unionByName(single).select(F.explode("terms").alias("term"), "n")
+             .groupBy("term").agg(F.sum("n").alias("term_n")))
+    total = F.lit(float(copies.count()))
     mutual = F.log(total * F.col("both") / (F.col("term_n") * F.col("entity_n")))
     return (pairs.join(entities, "entity").join(terms, "term")
             .where(F.col("entity_n") < total)
@@ -196,7 +221,7 @@ def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     found = texts.mapInArrow(_find, FOUND).checkpoint()
     terms = _revealing_terms(texts, found)
-    bitmap = None if terms is None else _bitmap(terms)
+    bitmap = None if terms is None else _bitmap(terms, F.xxhash64("term"))
     if bitmap is None:
         return found.drop("near")
     placed = _term_spans(texts, terms, bitmap).withColumnsRenamed({"doc_id": "_doc", "text_key": "_key"})

@@ -92,6 +92,16 @@ def test_terms_seen_only_beside_a_value_are_found(spark):
     assert texts[100] == rows[4][1] and texts[901] is None
 
 
+@pytest.mark.parametrize("own", ["", " and more in note{}"])
+def test_copied_texts_do_not_hide_revealing_terms(spark, own):
+    # The person and the address are made up for this test.
+    ends = [" ".join(sentence(840 + i, 12).split()) for i in range(3)]
+    rows = [(i, f"{ends[i % 3]} Quill mq@firm.example {ends[i % 3]}" + own.format(i)) for i in range(90)]
+    rows += [(1000 + i, f"note about it from x{i} and y{i}") for i in range(3000)]
+    texts = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 1000")
+    assert texts.where(F.col("text").contains("Quill")).count() == 0 and texts.count() == 90
+
+
 def test_languages_follow_text_and_other_evidence(spark, sf0001, no_docs):
     languages, profiles = language.train_profiles(read_table(spark, sf0001, "documents"))
     pages = spark.createDataFrame(
