@@ -38,3 +38,32 @@ def row_number_within(df: DataFrame, group: str, order: list[Column], bucket: Co
     return local.join(offsets, same).select(
         *[local[c] for c in df.columns],
         (local["_local"] + offsets["_offset"]).cast("int").alias(name))
+
+
+def runs_within(df: DataFrame, group: str, order: list[str], bucket: Column, values: list[str],
+                name: str = "run") -> DataFrame:
+    """``df`` with ``name``: 1, 2, ... for each run of rows with equal ``values`` in a group.
+
+    Rows are taken by the ``order`` columns, nulls first, with ``bucket`` following it as in
+    :func:`row_number_within`; null values are equal.  Each bucket is looked at by itself and
+    hands one row on to the group's others: its first and last values and how often they
+    change in between.
+    """
+    inside = Window.partitionBy(group, BUCKET).orderBy(*order)
+    by_bucket = Window.partitionBy(group).orderBy(BUCKET)
+
+    def changes(previous: Column, current: Column, window) -> Column:
+        """1 where the values differ from the previous ones; 0 at the start."""
+        return F.when(F.row_number().over(window) == 1, 0).otherwise((~previous.eqNullSafe(current)).cast("int"))
+
+    rows = df.withColumn(BUCKET, bucket).withColumn("_values", F.struct(*values))
+    local = (rows.withColumn("_changed", changes(F.lag("_values").over(inside), F.col("_values"), inside))
+             .withColumn("_local", F.sum("_changed").over(inside)))
+    rank = F.struct(*order)
+    steps = local.groupBy(group, BUCKET).agg(F.min_by("_values", rank).alias("_first"),
+                                             F.max_by("_values", rank).alias("_last"), F.sum("_changed").alias("_inner"))
+    steps = steps.withColumn("_outer", changes(F.lag("_last").over(by_bucket), F.col("_first"), by_bucket))
+    offsets = steps.select(F.col(group).alias("_group"), F.col(BUCKET).alias("_at"),
+                           (1 + F.sum(F.col("_outer") + F.col("_inner")).over(by_bucket) - F.col("_inner")).alias("_offset"))
+    same = F.col(group).eqNullSafe(F.col("_group")) & F.col(BUCKET).eqNullSafe(F.col("_at"))
+    return local.join(offsets, same).select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name))

@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.text import canonical_name
 from marketlake.operators.joins import join_customers
-from marketlake.operators.windows import row_number_within
+from marketlake.operators.windows import row_number_within, runs_within
 from marketlake.plans import inputs
 from marketlake.plans.sql_common import (CLEAN_CUSTOMERS, CLEAN_PAYMENTS, CURRENT_ORDERS,
                                          ORDER_METRICS, with_ctes)
@@ -191,6 +192,49 @@ SELECT customer_unique_id, order_id, order_purchase_timestamp,
 FROM customer_orders"""
 
 
+ADDRESS = ["customer_zip_code_prefix", "city", "customer_state"]
+
+
+def customer_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each person's addresses in turn, with the time from which and until which each was valid.
+
+    Successive orders with the same address form one period; case, accents and spacing of the
+    city do not count.  A return to an earlier address opens a new period.
+    """
+    people = inputs.customers(spark, base_dir).withColumn("city", canonical_name(F.col("customer_city")))
+    bought = "order_purchase_timestamp"
+    orders = (inputs.current_orders(spark, base_dir).where(F.col(bought).isNotNull())
+              .select("order_id", "customer_id", bought)
+              .join(people.select("customer_id", PERSON, *ADDRESS), "customer_id"))
+    periods = (runs_within(orders, PERSON, [bought, "order_id"], F.to_date(bought), ADDRESS, "period")
+               .groupBy(PERSON, "period", *ADDRESS)
+               .agg(F.min(bought).alias("valid_from"), F.count(F.lit(1)).alias("orders")))
+    following = periods.select(F.col(PERSON).alias("_person"), (F.col("period") - 1).alias("_before"),
+                               F.col("valid_from").alias("valid_to"))
+    same = F.col(PERSON).eqNullSafe(F.col("_person")) & (F.col("period") == F.col("_before"))
+    return periods.join(following, same, "left").select(PERSON, "period", *ADDRESS, "valid_from", "valid_to", "orders")
+
+
+CUSTOMER_ADDRESS_HISTORY_SQL = _CUSTOMER_ORDERS + """,
+addresses AS (
+  SELECT customer_unique_id, order_id, order_purchase_timestamp AS bought, customer_zip_code_prefix,
+         trim(regexp_replace(lower(strip_accents(customer_city)), '\\s+', ' ', 'g')) AS city, customer_state
+  FROM customer_orders WHERE order_purchase_timestamp IS NOT NULL),
+moves AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1
+                  AND lag(customer_zip_code_prefix) OVER w IS NOT DISTINCT FROM customer_zip_code_prefix
+                  AND lag(city) OVER w IS NOT DISTINCT FROM city
+                  AND lag(customer_state) OVER w IS NOT DISTINCT FROM customer_state
+                 THEN 0 ELSE 1 END AS moved
+  FROM addresses WINDOW w AS (PARTITION BY customer_unique_id ORDER BY bought, order_id)),
+numbered AS (
+  SELECT *, CAST(sum(moved) OVER (PARTITION BY customer_unique_id ORDER BY bought, order_id) AS INTEGER) AS period
+  FROM moves)
+SELECT customer_unique_id, period, customer_zip_code_prefix, city, customer_state, min(bought) AS valid_from,
+       lead(min(bought)) OVER (PARTITION BY customer_unique_id ORDER BY period) AS valid_to, count(*) AS orders
+FROM numbered GROUP BY customer_unique_id, period, customer_zip_code_prefix, city, customer_state"""
+
+
 def order_customer_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """How late each order row was and who placed it (orders without a customer kept)."""
     return join_customers(inputs.order_metrics(spark, base_dir), inputs.customers(spark, base_dir))

@@ -184,7 +184,7 @@ def test_gold_publish_refuses_to_replace_unless_asked(spark, scratch):
     table = gold.publish_table(spark, "gold_test.v", f"{scratch}/gold", database="gold_test",
                                table="t")
     assert table.count() == 2
-    files = os.listdir(f"{scratch}/gold/{gold.TABLE_FOLDER}")
+    files = os.listdir(f"{scratch}/gold/{gold.TABLE_FOLDER}/version-000001")
     assert any(name.endswith(".snappy.parquet") for name in files)
     with pytest.raises(gold.PublishError):
         gold.publish_table(spark, "gold_test.v", f"{scratch}/gold", database="gold_test", table="t")
