@@ -104,7 +104,7 @@ def test_manifest_must_be_a_json_array(spark, scratch):
 
 def test_range_predicates_cover_every_key_once():
     keys = ["0a", "1f", "9", "a0", "ff", "", None, "7", "f"]
-    preds = relational.range_predicates("k", relational.HEX_BOUNDS, quote="")
+    preds = relational.range_predicates("k", [f"'{c}'" for c in "123456789abcdef"])
 
     def holds(pred, key):
         if "IS NULL" in pred:
@@ -133,10 +133,37 @@ def test_relational_load_replaces_and_reads_in_ranges(spark):
     relational.replace_table(df, url, "pay", relational.PAYMENT_COLUMN_TYPES)
     relational.replace_table(df, url, "pay", relational.PAYMENT_COLUMN_TYPES)
     back = relational.read_table_in_ranges(spark, url, "pay", "order_id")
-    assert back.rdd.getNumPartitions() == len(relational.range_predicates("k", relational.HEX_BOUNDS))
+    assert back.rdd.getNumPartitions() == 17
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_ranges_hold_similar_numbers_of_rows_for_any_text(spark):
+    url = "jdbc:derby:memory:marketlake_ranges;create=true"
+    keys = [f"É'{i:04d}" for i in range(900)] + ["zz"] * 50
+    df = spark.createDataFrame([(k, 1) for k in keys], "k string, n int")
+    relational.replace_table(df, url, "words", "k VARCHAR(20), n INT")
+    back = relational.read_table_in_ranges(spark, url, "words", "k", ranges=8)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(keys) and max(sizes) < 200 and back.exceptAll(df).count() == 0
+    assert relational.read_table_in_ranges(spark, url, "words", "k", ranges=1).count() == len(keys)
+
+
+def test_rows_inserted_twice_by_a_repeated_task_count_once(spark):
+    url = "jdbc:derby:memory:marketlake_again;create=true"
+    types = "k VARCHAR(9), n INT"
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "k string, n int")
+    relational.replace_table(df.limit(1), url, "t", types)
+    numbered = df.coalesce(1).withColumn(relational.ROW, F.monotonically_increasing_id())
+    relational.write_rows(numbered.union(numbered), url, "t_staging", f"{types}, {relational.ROW} BIGINT")
+    relational.write_rows(df.limit(0), url, "t_new", types)
+    with pytest.raises(relational.LoadError), relational.Store(spark, url, "t", None) as store:
+        relational.switch_to_staged(store, df.columns, "t_staging", "t_new", "t", 4)
+    assert spark.read.jdbc(url, "t").count() == 1  # a row was missing, so the old table stays
+    with relational.Store(spark, url, "t", None) as store:
+        relational.switch_to_staged(store, df.columns, "t_staging", "t_new", "t", 3)
+    assert sorted(map(str, spark.read.jdbc(url, "t").collect())) == sorted(map(str, df.collect()))
+
+
 def test_hand_over_passes_every_row_in_bounded_batches(spark, scratch):
     seen = f"{scratch}/seen"
     os.makedirs(seen)
