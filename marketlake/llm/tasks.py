@@ -46,18 +46,3 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
     return np.concatenate([[0], cuts]), np.concatenate([cuts, [len(keys)]])
-
-
-def lowest_reachable(size: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``size`` positions, the lowest position that it reaches over ``pairs``.
-
-    Every pair must be present in both directions.
-    """
-    label = np.arange(size)
-    while True:
-        before = label.copy()
-        for a, b in pairs:
-            np.minimum.at(label, a, label[b])
-        label = label[label]
-        if (label == before).all():
-            return label

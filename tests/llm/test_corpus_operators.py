@@ -144,6 +144,20 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(vectors), len(vectors) + len(odd)))
 
 
+@pytest.mark.parametrize("size", [6000, 15_000])
+def test_links_inside_a_dense_third_of_the_vectors_are_kept(spark, size):
+    random_ = np.random.default_rng(size)
+    vectors = random_.normal(size=(size, 64))
+    vectors[:size // 3] = random_.normal(size=64) + random_.normal(size=(size // 3, 64)) * 0.25
+    data = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in embedding_forest.linked_vectors(data).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = np.concatenate([(unit[i:i + 1000] @ unit.T >= 0.9).sum(axis=1) for i in range(0, size, 1000)]) - 1
+    got = np.array([found[i].n_links for i in range(size)])
+    assert want.sum() > size * size / 20 and (got <= want).all() and got.sum() >= 0.99 * want.sum()
+    assert {found[i].component_id for i in range(size // 3) if got[i]} == {0}
+
+
 def test_simhash_groups_match_brute_force(spark, sf0001, odd_docs):
     for docs in (read_table(spark, sf0001, "documents"), odd_docs.where("doc_id IS NOT NULL")):
         rows = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
