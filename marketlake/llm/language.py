@@ -21,12 +21,43 @@ from marketlake.llm.tasks import bound_batches
 from marketlake.tables import read_table
 
 BUCKETS = 1 << 14
-NOT_TEXT = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+#: Elements whose content is no text, and how each ends.
+HIDDEN = re.compile(r"(?ai)<(script|style)\b")
+HIDDEN_ENDS = {name: re.compile(rf"(?ai)</{name}\s*>") for name in ("script", "style")}
 #: No text counts for more than this many trigrams, since its trigrams depend on each other.
 MOST_EVIDENCE = 30.0
 SMOOTHING = 5.0
 
 
+def visible_text(html: str) -> str:
+    """A page without tags, comments, scripts and styles, each replaced by a space.
+
+    One pass over the page: an ending that is missing once is not looked for again. What is
+    never closed counts as a plain tag, or as text where no ``>`` follows.
+    """
+    kept, at, missing = [], 0, set()
+    while (start := html.find("<", at)) >= 0:
+        end = -1
+        if html.startswith("<!--", start) and "comment" not in missing:
+            end = html.find("-->", start + 4) + 3
+            if end < 3:
+                missing.add("comment")
+                end = -1
+        elif (hidden := HIDDEN.match(html, start)) and (name := hidden[1].lower()) not in missing:
+            closing = HIDDEN_ENDS[name].search(html, hidden.end())
+            if closing:
+                end = closing.end()
+            else:
+                missing.add(name)
+        if end < 0:
+            end = html.find(">", start) + 1
+            if not end:
+                break
+        kept.append(html[at:start])
+        at = end
+    return " ".join([*kept, html[at:]])
+
+
 def _trigrams(text: str) -> np.ndarray:
     codes = np.frombuffer(f"  {text.lower()}  ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     mixed = codes[:-2] * np.uint64(0x9E3779B1) + codes[1:-1] * np.uint64(0x85EBCA77) + codes[2:] * np.uint64(0xC2B2AE3D)
@@ -104,7 +135,7 @@ def page_languages(pages: DataFrame, languages: list[str], profiles: np.ndarray,
         for batch in batches:
             logs = []
             for page in batch.column(4):
-                text = " ".join(NOT_TEXT.sub(" ", page.as_py() or "").split())
+                text = " ".join(visible_text(page.as_py() or "").split())
                 counts = _trigrams(text) if text else np.zeros(BUCKETS)
                 logs.append(shared.value @ counts * min(1.0, MOST_EVIDENCE / max(1, counts.sum())))
             yield pa.RecordBatch.from_arrays(

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.tasks import bound_batches, runs
+from marketlake.llm.tasks import bound_batches, free_names, own_columns, runs
 from marketlake.tables import read_table
 
 SPAN = 8
@@ -240,8 +240,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 25, gap: int = 12, id_
 def cut_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Remove the given passages from the texts of ``docs``; all other columns stay."""
-    spans = passages.groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    doc, found = free_names(docs, "_doc", "_spans")
+    spans = passages.groupBy(F.col("doc_id").alias(doc)).agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias(found))
 
     @F.udf("string", useArrow=True)
     def cut(text, spans):
@@ -253,8 +254,8 @@ def cut_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id"
             at = max(at, end)
         return "".join([*kept, text[at:]])
 
-    joined = docs.join(spans, F.col(id_column) == F.col("_doc"), "left")
-    return joined.withColumn(text_column, cut(F.col(text_column), "_spans")).select(*docs.columns)
+    joined = docs.join(spans, F.col(id_column) == F.col(doc), "left")
+    return joined.withColumn(text_column, cut(F.col(text_column), found)).select(*own_columns(docs))
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.tasks import bound_batches
+from marketlake.llm.tasks import bound_batches, free_names, own_columns
 from marketlake.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -237,9 +237,10 @@ def sanitise(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     Protected values become their kind in angle brackets, revealing terms ``<TERM>``, and
     the most revealing ones are removed. Texts without personal data stay as they are.
     """
+    doc, key, spans, text_key = free_names(docs, "_doc", "_key", "_spans", "_text_key")
     found = (personal_spans(docs, id_column, text_column).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-             .dropDuplicates(["_doc", "_key"]))
+             .select(F.col("doc_id").alias(doc), F.col("text_key").alias(key), F.col("spans").alias(spans))
+             .dropDuplicates([doc, key]))
 
     @F.udf("string", useArrow=True)
     def redact(text, spans):
@@ -252,10 +253,10 @@ def sanitise(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
             at = max(at, end)
         return "".join([*kept, text[at:]])
 
-    key = F.xxhash64(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
-    joined = docs.withColumn("_text_key", key).join(
-        found, F.col(id_column).eqNullSafe(F.col("_doc")) & (F.col("_text_key") == F.col("_key")), "left")
-    return joined.withColumn(text_column, redact(F.col(text_column), "_spans")).select(*docs.columns)
+    hashed = F.xxhash64(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
+    joined = docs.withColumn(text_key, hashed).join(
+        found, F.col(id_column).eqNullSafe(F.col(doc)) & (F.col(text_key) == F.col(key)), "left")
+    return joined.withColumn(text_column, redact(F.col(text_column), spans)).select(*own_columns(docs))
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -21,6 +22,22 @@ def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(BATCH_KEY, str(rows))
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """For each name one that no column of ``docs`` has, whatever its case."""
+    taken = {c.lower() for c in docs.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
+def own_columns(docs: DataFrame) -> list[Column]:
+    """All columns of ``docs``, also those with a dot in their name."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns]
+
+
 def complete_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches sorted by an integer ``key`` so that no key spans two tables."""
     held: list[pa.RecordBatch] = []

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from functools import partial
 
@@ -63,6 +64,18 @@ def test_stages_take_odd_and_empty_tables(spark, odd_docs, no_docs, stage):
     assert 0 < kept.count() <= odd_docs.count()
 
 
+@pytest.mark.parametrize("stage", [f for _, f in corpus_pipeline.STAGES[:4]])
+def test_stages_leave_columns_of_any_name_alone(spark, odd_docs, stage):
+    names = ["_gone", "_doc", "_DOC_", "_key", "_spans", "_text_key", "a.b", "window", "mark"]
+    docs = odd_docs.select("*", *(F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names))
+    # The address is made up for this test.
+    docs = docs.withColumn("text", F.concat("text", F.lit(" write to someone@firm.example")))
+    kept = stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    for row in kept.where("doc_id IS NOT NULL").collect():
+        assert [row[n] for n in names] == [f"{n}{row.doc_id}" for n in names]
+
+
 def test_pipeline_packs_what_the_stages_keep(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     kept = pieces.select("doc_id").distinct().count()
@@ -115,6 +128,19 @@ def test_languages_follow_text_and_other_evidence(spark, sf0001, no_docs):
     assert language.train_profiles(no_docs)[0] == []
 
 
+def test_markup_is_removed_in_one_pass():
+    plain = re.compile(r"(?ais)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+    pick = random.Random(5)
+    parts = ["<", ">", "<!--", "-->", "<script", "</script >", "<STYLE>", "</style>", "a", " ", "-", "<!-->", "\n"]
+    for _ in range(20_000):
+        page = "".join(pick.choices(parts, k=pick.randint(0, 12)))
+        assert language.visible_text(page) == plain.sub(" ", page)
+    started = time.monotonic()
+    for part in ("<!--", "<script>", "<", "<style ", "<!-- <script> "):
+        language.visible_text(part * (5_000_000 // len(part)))
+    assert time.monotonic() - started < 20  # a search from every opening would take hours
+
+
 def test_archives_round_trip_in_chunks(spark):
     magic = "\r\n\r\nWARC/1.1\r\n"
     rows = [(1, f"a{magic}b"), (2, magic[4:]), (3, "é\r\n" * 900), (4, ""), (5, None), (6, magic * 40), (7, "x" * 999),
