@@ -18,13 +18,15 @@ from marketlake.llm.passages import cut_passages, repeated_passages
 from marketlake.llm.personal_data import sanitise
 from marketlake.llm.quality_rules import quality_verdicts
 from marketlake.llm.simhash import near_duplicates
+from marketlake.llm.tasks import free_names
 from marketlake.session import new_work_dir
 from marketlake.tables import read_table
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    gone = ids.select(F.col(ids.columns[0]).alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    name, = free_names(docs, "_gone")
+    gone = ids.select(F.col(ids.columns[0]).alias(name)).distinct()
+    return docs.join(gone, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
