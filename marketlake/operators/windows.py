@@ -67,3 +67,24 @@ def runs_within(df: DataFrame, group: str, order: list[str], bucket: Column, val
                            (1 + F.sum(F.col("_outer") + F.col("_inner")).over(by_bucket) - F.col("_inner")).alias("_offset"))
     same = F.col(group).eqNullSafe(F.col("_group")) & F.col(BUCKET).eqNullSafe(F.col("_at"))
     return local.join(offsets, same).select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name))
+
+
+def rank_within(df: DataFrame, group: str, by: str, ranges: int = 64, name: str = "rank") -> DataFrame:
+    """``df`` with ``name``: each row's rank in its group by falling ``by``, as SQL's ``rank()``.
+
+    A group is cut into value ranges of similar size, and rows are ranked within a range. The
+    numbers of rows in higher ranges, at most ``ranges`` for each group, are then added.
+    Equal values always share a range.  Null values come last.
+    """
+    cuts = df.groupBy(F.col(group).alias("_group")).agg(
+        F.percentile_approx(by, [i / ranges for i in range(1, ranges)]).alias("_cuts"))
+    lower = F.size(F.filter("_cuts", lambda cut: cut < F.col(by)))
+    rows = (df.join(cuts, F.col(group).eqNullSafe(F.col("_group")))
+            .withColumn(BUCKET, F.when(F.col(by).isNotNull(), lower).otherwise(-1)).drop("_cuts", "_group"))
+    within = Window.partitionBy(group, BUCKET).orderBy(F.col(by).desc_nulls_last())
+    higher = Window.partitionBy("_group").orderBy(F.col("_at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(F.col(group).alias("_group"), F.col(BUCKET).alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(higher), F.lit(0))))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col(BUCKET) == F.col("_at"))
+    return (rows.withColumn("_local", F.rank().over(within)).join(offsets, same)
+            .select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name)))

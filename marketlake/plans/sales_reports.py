@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import year_month
 from marketlake.functions.geo import haversine_km
+from marketlake.operators.windows import rank_within
 from marketlake.plans import inputs
 from marketlake.plans.geo_reports import zip_centroid_frame
 from marketlake.plans.sql_common import (CLEAN_CUSTOMERS, CLEAN_ITEMS, CLEAN_PRODUCTS,
@@ -290,10 +291,7 @@ def seller_revenue_rank_by_category(spark: SparkSession, base_dir: str) -> DataF
                .join(cats, "product_id")
                .groupBy("product_category_name", "seller_id")
                .agg(F.sum("price").alias("revenue")))
-    # After aggregation a category holds one row per seller, so the window
-    # partitions are bounded by the seller count, not by item volume.
-    by_revenue = Window.partitionBy("product_category_name").orderBy(F.col("revenue").desc())
-    return revenue.withColumn("rank", F.rank().over(by_revenue))
+    return rank_within(revenue, "product_category_name", "revenue")
 
 
 SELLER_REVENUE_RANK_BY_CATEGORY_SQL = with_ctes(CLEAN_ITEMS, CLEAN_PRODUCTS) + """,

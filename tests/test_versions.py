@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import os
-import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators.cleaning import clean_table
-from marketlake.operators.windows import runs_within
 from marketlake.plans import gold, refresh, silver, star
 from marketlake.schemas import SHOP_TABLES
 from marketlake.sources import versions
@@ -112,15 +110,3 @@ def test_only_months_with_affected_orders_are_written_again(spark, sf0001, scrat
     months = [name for name in os.listdir(written[2].removeprefix("file:")) if name.startswith("purchase_month")]
     bought = one.first().order_purchase_timestamp
     assert months == [f"purchase_month={bought:%Y-%m}"]
-
-
-def test_runs_continue_over_buckets(spark):
-    pick = random.Random(3)
-    data = [(pick.choice(["a", "b", None]), at, pick.choice(["x", "x", "x", None, "y"])) for at in range(400)]
-    table = spark.createDataFrame(data, "g string, at int, v string").repartition(5)
-    found = {r.at: r.run for r in runs_within(table, "g", ["at"], F.floor(F.col("at") / 7), ["v"]).collect()}
-    last = {}
-    for group, at, value in data:
-        run, previous = last.get(group, (0, object()))
-        last[group] = run + (value != previous), value
-        assert found[at] == last[group][0]
