@@ -261,3 +261,61 @@ SELECT a.order_status AS from_status, b.order_status AS to_status,
 FROM n a JOIN n b ON a.order_id = b.order_id AND b.seq = a.seq + 1
 WHERE a.order_status IS DISTINCT FROM b.order_status
 GROUP BY 1, 2"""
+
+
+STAGES = ("awaiting_approval", "awaiting_handover", "in_transit")
+
+
+def open_orders_by_day(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Orders waiting in each stage at the end of every day, and those of them past their promise.
+
+    Canceled and unavailable orders, and delivered ones without a delivery time, are left out,
+    since nobody knows when they stopped waiting.  An order adds one entry and one exit to each
+    stage it waits in; running totals over the days give the counts, so the work does not grow
+    with the time that orders wait.
+    """
+    orders = inputs.current_orders(spark, base_dir).where(
+        F.col("order_purchase_timestamp").isNotNull()
+        & ~F.coalesce(F.col("order_status").isin("canceled", "unavailable"), F.lit(False))
+        & ~F.coalesce((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNull(), F.lit(False)))
+    never, last = F.lit(dt.date(9999, 1, 1)), F.lit(as_of)
+    bought, approved, handed_over, delivered, promised = (
+        F.coalesce(F.to_date(c), never) for c in (
+            "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+            "order_delivered_customer_date", "order_estimated_delivery_date"))
+    spans = [(bought, F.least(approved, handed_over, delivered)),
+             (F.greatest(bought, approved), F.least(handed_over, delivered)), (F.greatest(bought, handed_over), delivered)]
+    moves = []
+    for stage, (start, end) in zip(STAGES, spans):
+        late = F.greatest(start, F.date_add(promised, 1))
+        for column, first in (("orders", start), ("overdue", late)):
+            counts = [F.lit(int(column == c)) for c in ("orders", "overdue")]
+            for day, sign in ((first, 1), (end, -1)):
+                moves.append(F.when(first < end, F.struct(day.alias("day"), F.lit(stage).alias("stage"),
+                                                          (counts[0] * sign).alias("orders"), (counts[1] * sign).alias("overdue"))))
+    changes = (orders.select(F.inline(F.filter(F.array(*moves), lambda m: m.isNotNull()))).where(F.col("day") <= last)
+               .groupBy("day", "stage").agg(F.sum("orders").alias("orders"), F.sum("overdue").alias("overdue")))
+    days = (orders.agg(F.min(bought).alias("first")).where(F.col("first") <= last)
+            .select(F.explode(F.sequence("first", last)).alias("day"))
+            .select("day", F.explode(F.array(*map(F.lit, STAGES))).alias("stage")))
+    so_far = Window.partitionBy("stage").orderBy("day")
+    return days.join(changes, ["day", "stage"], "left").select(
+        "day", "stage", *(F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("orders", "overdue")))
+
+
+OPEN_ORDERS_BY_DAY_SQL = with_ctes(CURRENT_ORDERS) + """,
+waiting AS (
+  SELECT *, CAST(order_purchase_timestamp AS DATE) AS bought FROM current_orders
+  WHERE order_purchase_timestamp IS NOT NULL AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
+    AND NOT (coalesce(order_status, '') = 'delivered' AND order_delivered_customer_date IS NULL)),
+days AS (SELECT CAST(unnest(generate_series(min(bought), DATE '2018-10-17', INTERVAL 1 DAY)) AS DATE) AS day FROM waiting),
+stages AS (SELECT unnest(['awaiting_approval', 'awaiting_handover', 'in_transit']) AS stage),
+placed AS (
+  SELECT d.day, w.order_estimated_delivery_date < d.day AS late,
+         CASE WHEN w.order_delivered_customer_date <= d.day THEN 'delivered'
+              WHEN CAST(w.order_delivered_carrier_date AS DATE) <= d.day THEN 'in_transit'
+              WHEN CAST(w.order_approved_at AS DATE) <= d.day THEN 'awaiting_handover'
+              ELSE 'awaiting_approval' END AS stage
+  FROM days d JOIN waiting w ON w.bought <= d.day)
+SELECT d.day, s.stage, count(p.day) AS orders, count(p.day) FILTER (WHERE p.late) AS overdue
+FROM days d CROSS JOIN stages s LEFT JOIN placed p ON p.day = d.day AND p.stage = s.stage GROUP BY 1, 2"""
