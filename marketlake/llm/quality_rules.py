@@ -21,25 +21,28 @@ MAX_REPEAT_PERCENT = 50
 
 @dataclass(frozen=True)
 class Rule:
-    """Reject documents whose ``share`` lies far above what their group usually has.
+    """Reject documents whose ``measure`` lies far above what their group usually has.
 
     The threshold is the group's median, plus ``spread`` times the distance from the median
-    to the upper ``quantile``, but at least ``slack`` above the median.
+    to the upper ``quantile``, but at least ``slack`` above the median, so that a group of
+    nearly equal documents does not reject the first that differs.
     """
 
-    share: str
+    measure: str
     quantile: float
     spread: float
     slack: float
 
 
 RULES = (
-    Rule("symbol_share", 0.6, 3.0, 0.05),
-    Rule("repeat_share", 0.6, 3.0, 0.35),
-    Rule("line_share", 0.6, 3.0, 0.40),
+    Rule("word_length", 0.75, 10.0, 0.5),
+    Rule("word_density", 0.75, 10.0, 0.02),
+    Rule("symbol_share", 0.75, 3.0, 0.05),
+    Rule("repeat_share", 0.9, 25.0, 0.2),
+    Rule("line_share", 0.9, 3.0, 0.4),
 )
 SKETCH_SIZE = 400
-MIN_GROUP = 500
+PRIOR_ROWS = 200
 
 
 def _share(part: str, whole: str) -> Column:
@@ -85,34 +88,36 @@ def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return sorted_windows.withColumn("n_repeat_words", covered).drop("_windows")
 
 
-def _thresholds(measured: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """One row of thresholds per language and source, from quantile sketches.
+def group_limits(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """One row of thresholds (``max_<measure>``) per ``_lang`` and ``_source``.
 
-    The sketches of small groups are replaced by the merged sketches of their language, and
-    those of small languages by the merged sketches of all rows.
+    Each comes from mergeable quantile sketches. A source's own threshold counts with its
+    number of rows and that of its language with ``PRIOR_ROWS``; the language's is blended
+    with the one of all rows in the same way. Thresholds thus move smoothly as a group grows.
     """
-    shares = [r.share for r in rules]
+    names = [r.measure for r in rules]
     by_source = measured.groupBy("_lang", "_source").agg(
         F.count("*").alias("n"),
-        *(F.kll_sketch_agg_double(s, F.lit(SKETCH_SIZE)).alias(s) for s in shares)).checkpoint()
-    merged = [F.kll_merge_agg_double(s).alias(s) for s in shares]
-    by_lang = by_source.groupBy("_lang").agg(F.sum("n").alias("n"), *merged)
-    overall = by_source.groupBy(F.lit(1).alias("_all")).agg(*merged)
+        *(F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in names)).checkpoint()
+    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in names)]
 
     def limits(sketches: DataFrame, prefix: str) -> DataFrame:
-        kept = [c for c in sketches.columns if c not in shares]
-        return sketches.select(*kept, *(
-            (F.greatest((_quantile(r.share, r.quantile) - _quantile(r.share, 0.5)) * r.spread,
-                        F.lit(r.slack)) + _quantile(r.share, 0.5)).alias(f"{prefix}_{r.share}")
-            for r in rules))
+        keys = [c for c in sketches.columns if c not in (*names, "n")]
+        return sketches.select(*keys, F.col("n").alias(f"{prefix}_n"), *(
+            (_quantile(r.measure, 0.5) + F.greatest(
+                (_quantile(r.measure, r.quantile) - _quantile(r.measure, 0.5)) * r.spread,
+                F.lit(r.slack))).alias(f"{prefix}_{r.measure}") for r in rules))
+
+    def blend(prefix: str, measure: str, wider: Column) -> Column:
+        n = F.col(f"{prefix}_n")
+        return (n * F.col(f"{prefix}_{measure}") + PRIOR_ROWS * wider) / (n + PRIOR_ROWS)
 
     own = limits(by_source, "own").withColumn("_all", F.lit(1))
-    lang = limits(by_lang, "lang").withColumnRenamed("n", "lang_n")
+    lang = limits(by_source.groupBy("_lang").agg(*merged), "lang")
+    overall = limits(by_source.groupBy(F.lit(1).alias("_all")).agg(*merged), "all")
     both = own.join(lang, own["_lang"].eqNullSafe(lang["_lang"])).drop(lang["_lang"])
-    return both.join(limits(overall, "all"), "_all").select("_lang", "_source", *(
-        F.when(F.col("n") >= MIN_GROUP, F.col(f"own_{s}"))
-        .when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{s}"))
-        .otherwise(F.col(f"all_{s}")).alias(f"max_{s}") for s in shares))
+    return both.join(overall, "_all").select("_lang", "_source", *(
+        blend("own", m, blend("lang", m, F.col(f"all_{m}"))).alias(f"max_{m}") for m in names))
 
 
 def _quantile(sketch: str, rank: float) -> Column:
@@ -125,28 +130,31 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column
     """Return one verdict row per row of ``docs``: its id, measures, ``base_failed``, ``kept``.
 
     ``base_failed`` marks documents under 50 words and those with over half of their words
-    in repeated windows. Of the others, ``kept`` is false where a share exceeds the
+    in repeated windows. Of the others, ``kept`` is false where a measure exceeds the
     threshold of the document's language and source. Null languages and sources are groups
     of their own; null texts count as empty. Repeated rows each get a verdict.
+    Documents that fail the base rules do not count towards the thresholds.
     """
     base = text_measures(docs.select(
         F.col(id_column).alias("doc_id"), F.col(text_column).alias("_text"),
         F.col(lang_column).cast("string").alias("_lang"),
         F.col(source_column).cast("string").alias("_source")), "_text").drop("_text")
     measured = base.withColumns({
+        "word_length": _share("word_chars", "n_words"),
+        "word_density": _share("n_words", "word_chars"),
         "symbol_share": _share("n_symbols", "word_chars"),
         "repeat_share": _share("n_repeat_words", "n_words"),
         "line_share": _share("n_dup_lines", "n_lines"),
         "base_failed": (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
     }).checkpoint()
-    limits = _thresholds(measured, rules)
+    limits = group_limits(measured.where("NOT base_failed"), rules)
     within = F.lit(True)
     for rule in rules:
-        within = within & (F.col(rule.share) <= F.col(f"max_{rule.share}"))
+        within = within & (F.col(rule.measure) <= F.col(f"max_{rule.measure}"))
     joined = measured.alias("m").join(
         limits.alias("t"), F.col("m._lang").eqNullSafe(F.col("t._lang"))
-        & F.col("m._source").eqNullSafe(F.col("t._source")))
+        & F.col("m._source").eqNullSafe(F.col("t._source")), "left")
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & within).alias("kept"))

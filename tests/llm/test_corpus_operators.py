@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -304,6 +305,39 @@ def test_quality_rules_reject_marked_up_text_only(spark):
     assert {r.doc_id for r in found.where("kept").collect()} == {r[0] for r in clean}
 
 
+def test_quality_verdicts_match_plain_thresholds(spark, sf001):
+    """Small groups fit into their sketches whole, so plain quantiles give the same limits."""
+    found = quality_rules.document_quality_rules(spark, sf001)
+    rows = read_table(spark, sf001, "documents").select("doc_id", "lang", "source").join(found, "doc_id").collect()
+    passing = [r for r in rows if not r.base_failed]
+    lines = {r.doc_id: sum(bool(re.search(r"[^\x20\x09-\x0D]", x)) for x in (r.text or "").split("\n"))
+             for r in read_table(spark, sf001, "documents").collect()}
+    measures = {
+        "word_length": lambda r: r.word_chars / r.n_words, "word_density": lambda r: r.n_words / r.word_chars,
+        "symbol_share": lambda r: r.n_symbols / r.word_chars, "repeat_share": lambda r: r.n_repeat_words / r.n_words,
+        "line_share": lambda r: r.n_dup_lines / lines[r.doc_id]}
+
+    def blended(rule, group, wider):
+        values = sorted(measures[rule.measure](r) for r in group)
+        rank = lambda q: values[math.ceil(q * len(values)) - 1]
+        own = rank(0.5) + max((rank(rule.quantile) - rank(0.5)) * rule.spread, rule.slack)
+        return own if wider is None else (len(values) * own + 200 * wider) / (len(values) + 200)
+
+    kept, limits = set(), {}
+    for r in passing:
+        for rule in quality_rules.RULES:
+            key = (rule.measure, r.lang, r.source)
+            if key not in limits:
+                lang = [x for x in passing if x.lang == r.lang]
+                own = [x for x in lang if x.source == r.source]
+                limits[key] = blended(rule, own, blended(rule, lang, blended(rule, passing, None)))
+        if all(measures[rule.measure](r) <= limits[rule.measure, r.lang, r.source] for rule in quality_rules.RULES):
+            kept.add(r.doc_id)
+    differ = kept ^ {r.doc_id for r in rows if r.kept}
+    assert len(kept) > 500 and len(differ) <= 0.002 * len(rows)
+    assert len({round(v, 3) for (m, _, _), v in limits.items() if m == "word_length"}) > 4
+
+
 def test_ranking_holds_on_held_out_documents(spark, sf001, odd_docs):
     scored = quality_ranking.document_quality(spark, sf001).join(read_table(spark, sf001, "labels"), "doc_id")
     held = scored.where("held_out").select("score", "quality", "predicted").collect()
