@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import year_month
 from marketlake.operators.delivery import PURCHASED
-from marketlake.plans.silver import ROLES, build_silver
+from marketlake.plans.silver import ROLES, build_silver, find_hot_orders
 from marketlake.schemas import RAW_SCHEMAS
 from marketlake.sources import fs, versions
 from marketlake.sources.csv import bronze_discover, write_csv
@@ -96,7 +96,7 @@ def refresh_silver(spark: SparkSession, exports_dir: str, arrival: str, raw_root
     month = year_month(F.col(PURCHASED))
     _, target = versions.new_version(spark, silver_root)
     if not versions.finished_versions(spark, silver_root):
-        renewed = build_silver(everything, categories)
+        renewed = build_silver(everything, categories, hot=find_hot_orders(spark, everything))
     else:
         stored = read_refreshed_silver(spark, silver_root)
         orders = affected_orders(_stacked(spark, [arrivals[arrival]]), everything,
@@ -108,7 +108,8 @@ def refresh_silver(spark: SparkSession, exports_dir: str, arrival: str, raw_root
         for name, via in (("customers", "orders"), ("products", "order_items"), ("sellers", "order_items")):
             part[name] = everything[name].join(part[via].select(KEYS[name]).distinct(), KEYS[name], "left_semi")
         kept = versions.read_partitions(spark, silver_root, PARTITION_COLUMN, stored.schema, only=months)
-        renewed = build_silver(part, categories).union(_matching(kept, orders, "left_anti"))
+        renewed = (build_silver(part, categories, hot=find_hot_orders(spark, part))
+                   .union(_matching(kept, orders, "left_anti")))
     (renewed.withColumn(PARTITION_COLUMN, month).hint("rebalance", PARTITION_COLUMN)
      .write.partitionBy(PARTITION_COLUMN).parquet(target))
     return read_refreshed_silver(spark, silver_root)

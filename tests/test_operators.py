@@ -18,13 +18,13 @@ from marketlake.operators.cleaning import (clean_table, dedupe_by_key,
                                            drop_empty_rows)
 from marketlake.operators.current_state import current_state, merge_upsert
 from marketlake.operators.delivery import add_delivery_metrics, delivery_class
-from marketlake.operators.joins import (enrich_categories, join_customers, join_sellers,
+from marketlake.operators.joins import (enrich_categories, hot_orders, join_customers, join_sellers,
                                         order_wide_table)
 from marketlake.operators.sampling import hash_sample
 from marketlake.operators.sets import intersect_rows, union_rows
 from marketlake.operators.windows import row_number_within
 from marketlake.plans import inputs
-from marketlake.plans.silver import build_silver
+from marketlake.plans.silver import build_silver, find_hot_orders
 from marketlake.schemas import ORDERS, SHOP_TABLES
 from marketlake.tables import read_table
 
@@ -191,6 +191,41 @@ def test_wide_table_fans_out_per_payment_and_item(spark):
                       & F.col("product_category_name_english").isNotNull()).count() == 0
 
 
+@pytest.mark.parametrize("block", [1, 2])
+def test_dealing_out_hot_orders_changes_no_row(spark, odd_dir, block):
+    raw = {stem: read_table(spark, odd_dir, name) for name, stem in SHOP_TABLES.items()}
+    categories = read_table(spark, odd_dir, "category_translation")
+    hot = find_hot_orders(spark, raw, block)
+    assert hot.where("payment_parts > 1").count() > 0 and hot.where("item_parts > 1").count() > 0
+    got, want = build_silver(raw, categories, hot=hot), build_silver(raw, categories)
+    assert got.dtypes == want.dtypes
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert find_hot_orders(spark, raw) is None
+
+
+def test_one_order_with_most_rows_is_built_by_many_tasks(spark):
+    orders = spark.createDataFrame([("hot", "c"), ("cold", "c")], "order_id string, customer_id string")
+    customers = spark.createDataFrame([("c", "SP")], "customer_id string, customer_state string")
+    payments = spark.range(2000).selectExpr("'hot' AS order_id", "id AS payment_sequential")
+    items = spark.range(1000).selectExpr("'hot' AS order_id", "id AS order_item_id", "'p' AS product_id", "'s' AS seller_id")
+    products = spark.createDataFrame([("p", "cama")], "product_id string, product_category_name string")
+    sellers = spark.createDataFrame([("s", "RJ")], "seller_id string, seller_state string")
+    categories = spark.createDataFrame([("cama", "bed")], "product_category_name string, product_category_name_english string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        wide = order_wide_table(orders, customers, payments, items, products, sellers, categories,
+                                hot_orders(payments, items, block=100))
+        tasks = wide.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in tasks) == 2000 * 1000 + 1
+        assert len(tasks) == 8 and max(r["count"] for r in tasks) < 2000 * 1000 / 4
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_category_lookup_is_joined_by_its_key(spark):
     rows = spark.createDataFrame([("p", "cama")], "product_id string, product_category_name string")
     lookup = spark.createDataFrame([("x", "cama", "bed")],

@@ -70,6 +70,17 @@ def test_documents_leave_out_null_fields_and_read_back_as_null(spark, scratch):
     assert sorted(back.collect(), key=str) == sorted(rows.collect() * 2, key=str)
 
 
+def test_a_failed_write_leaves_no_documents(spark, scratch):
+    path, schema = f"{scratch}/categories", "n long"
+    documents.write_documents(spark.range(3).toDF("n"), path)
+    failing = spark.range(0, 1000, 1, 8).select(
+        F.when(F.col("id") == 999, F.raise_error(F.lit("made to fail")).cast("long")).otherwise(F.col("id")).alias("n"))
+    with pytest.raises(Exception, match="made to fail"):
+        documents.write_documents(failing, path)
+    stored = documents.scan_documents(spark, path, spark.createDataFrame([], schema).schema)
+    assert sorted(r.n for r in stored.collect()) == [0, 1, 2]
+
+
 def test_empty_collection_reads_as_zero_rows(spark, scratch):
     back = documents.scan_documents(spark, f"{scratch}/missing", CATEGORY_DOCUMENT)
     assert back.count() == 0 and back.columns == CATEGORY_DOCUMENT.fieldNames()
