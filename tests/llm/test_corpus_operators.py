@@ -344,3 +344,30 @@ def test_ranking_holds_on_held_out_documents(spark, sf001, odd_docs):
     assert len(held) > 30 and sum(r.predicted == r.quality for r in held) >= 0.9 * len(held)
     ranking = quality_ranking.train_ranking(odd_docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert {0 <= r.score <= 1 for r in quality_ranking.quality_scores(odd_docs, ranking).collect()} == {True}
+
+
+def test_ranking_learns_from_every_label(spark):
+    # Made-up texts. The poor ones come last by hash of their ids, behind 20,000 good ones.
+    ids = [r.id for r in spark.range(20_200).orderBy(F.xxhash64("id"), "id").collect()]
+    texts = [(i, int(n < 20_000), f"The river rose by {i} steps." if n < 20_000 else f"$$ {i} ## $$ {i} ##")
+             for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(texts, "doc_id long, quality int, text string").repartition(8).cache()
+    ranking = quality_ranking.train_ranking(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    passed = quality_ranking.quality_scores(docs, ranking).where(F.col("score") >= quality_ranking.CUT)
+    found = {r.doc_id for r in passed.collect()}
+    assert not found & set(ids[20_000:]) and len(found) >= 19_900
+
+
+def test_ranking_weighs_all_pairs(spark):
+    # Made-up features with noisy labels: at the fitted weights the loss over all pairs has no slope.
+    draw = np.random.default_rng(3)
+    rows = draw.normal(size=(600, len(quality_ranking.features(""))))
+    good = rows[:, 0] - rows[:, 1] + draw.normal(size=600) > -0.5
+    known = spark.createDataFrame(list(zip(good.tolist(), rows.tolist())), "good boolean, features array<double>")
+    ranking = quality_ranking.fit_ranking(known)
+    standard = ranking.standard(rows)
+    strength = standard @ ranking.weights
+    wrong = 1 / (1 + np.exp(strength[good][:, None] - strength[~good])) / (good.sum() * (~good).sum())
+    slope = 1e-3 * ranking.weights - wrong.sum(1) @ standard[good] + wrong.sum(0) @ standard[~good]
+    assert np.abs(slope).max() < 2e-3
+    assert abs((strength < ranking.threshold).mean() - (~good).mean()) < 0.01
