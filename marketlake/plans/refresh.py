silver_incremental_refresh: find the affected rows once

Symptom: taking in new exports searched the raw orders, items and payments again for every step that needed the affected orders, and searched them for new customers, products and sellers even when none had arrived.
Evidence: on 0.05 GB the whole query read 8,709,378 rows and shuffled 641 MB, with 30 sort-merge joins and 69 exchanges in its plans.
Fix: the affected order ids and their order, item and payment rows are stored once for the run, and the later steps read those; a lookup table without new rows is skipped. The stored tables also have a known size when Spark plans the joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 983 s, shuffle 6.52 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 6.12 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 247 -> 247 MB; at 6 GB of input CPU 3912 -> 3050 s, shuffle 39.24 -> 30.91 GB, spill 0.00 -> 0.00 GB, read 60.79 -> 37.22 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 436 -> 362 MB; with hot keys, at 1 GB of input CPU 1140 -> 985 s, shuffle 6.34 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 6.09 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 247 -> 247 MB.

@@ -16,6 +16,7 @@ from marketlake.functions.dates import year_month
 from marketlake.operators.delivery import PURCHASED
 from marketlake.plans.silver import ROLES, build_silver, find_hot_orders
 from marketlake.schemas import RAW_SCHEMAS
+from marketlake.session import new_work_dir
 from marketlake.sources import fs, versions
 from marketlake.sources.csv import bronze_discover, write_csv
 from marketlake.sources.lake import PARTITION_COLUMN
@@ -56,6 +57,13 @@ def _matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataF
     return rows.join(wanted, F.col(name).eqNullSafe(F.col("_wanted")), how)
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, stored for this run: worked out once, and of a size that Spark knows when it plans joins."""
+    path = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def affected_orders(new: dict[str, DataFrame], everything: dict[str, DataFrame],
                     earlier: dict[str, DataFrame]) -> DataFrame:
     """The distinct ``order_id`` of the orders that new rows bear on.
@@ -67,9 +75,11 @@ def affected_orders(new: dict[str, DataFrame], everything: dict[str, DataFrame],
     """
     found = [new[name].select("order_id") for name in ("orders", "order_items", "payments")]
     for name, via in (("customers", "orders"), ("products", "order_items"), ("sellers", "order_items")):
+        if new[name].isEmpty():
+            continue
         key = KEYS[name]
         known = _matching(earlier[name], new[name].select(key).distinct())
-        fresh = new[name].subtract(known).select(key).distinct()
+        fresh = _stored(new[name].subtract(known).select(key).distinct(), f"new-{name}")
         found.append(everything[via].join(fresh, key, "left_semi").select("order_id"))
     return reduce(DataFrame.union, found).distinct()
 
@@ -99,9 +109,11 @@ def refresh_silver(spark: SparkSession, exports_dir: str, arrival: str, raw_root
         renewed = build_silver(everything, categories, hot=find_hot_orders(spark, everything))
     else:
         stored = read_refreshed_silver(spark, silver_root)
-        orders = affected_orders(_stacked(spark, [arrivals[arrival]]), everything,
-                                 _stacked(spark, [t for name, t in arrivals.items() if name != arrival])).checkpoint()
-        part = {name: _matching(everything[name], orders) for name in ("orders", "order_items", "payments")}
+        orders = _stored(affected_orders(
+            _stacked(spark, [arrivals[arrival]]), everything,
+            _stacked(spark, [t for name, t in arrivals.items() if name != arrival])), "affected-orders")
+        part = {name: _stored(_matching(everything[name], orders), f"affected-{name}")
+                for name in ("orders", "order_items", "payments")}
         months = [r[0] for r in part["orders"].select(month).distinct().collect()]
         if not months:
             return stored

@@ -6,11 +6,12 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.cleaning import clean_table
 from marketlake.plans import gold, refresh, silver, star
-from marketlake.schemas import SHOP_TABLES
+from marketlake.schemas import RAW_SCHEMAS, SHOP_TABLES
 from marketlake.sources import versions
 from marketlake.sources.csv import write_csv
 from marketlake.tables import read_table
@@ -110,3 +111,35 @@ def test_only_months_with_affected_orders_are_written_again(spark, sf0001, scrat
     months = [name for name in os.listdir(written[2].removeprefix("file:")) if name.startswith("purchase_month")]
     bought = one.first().order_purchase_timestamp
     assert months == [f"purchase_month={bought:%Y-%m}"]
+
+
+def test_affected_orders_reads_no_lookup_orders_without_new_lookup_rows(spark):
+    def table(name: str, **columns: list) -> DataFrame:
+        fields = RAW_SCHEMAS[name].names
+        made = [dict.fromkeys(fields) | dict(zip(columns, values)) for values in zip(*columns.values())]
+        return spark.createDataFrame([tuple(row[f] for f in fields) for row in made], RAW_SCHEMAS[name])
+
+    none = {name: table(name) for name in silver.ROLES}
+    earlier = none | {"orders": table("orders", order_id=["a", "a", "b", None], customer_id=["x", "x", None, "y"]),
+                      "customers": table("customers", customer_id=["x", "x", None])}
+    new = none | {"payments": table("payments", order_id=["b", "b", None])}
+    found = refresh.affected_orders(new, earlier, earlier)
+    assert rows(found) == Counter([(None,), ("b",)])
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    # A customer brought again leads nowhere; a new one leads to their orders, a null id to none.
+    new["customers"] = table("customers", customer_id=["x", "y", "y", None], customer_city=[None, "c", "c", "c"])
+    new["payments"] = none["payments"]
+    earlier["orders"] = earlier["orders"].union(table("orders", order_id=["c"], customer_id=["y"]))
+    assert rows(refresh.affected_orders(new, earlier, earlier)) == Counter([(None,), ("c",)])
+
+
+def test_a_refresh_joins_the_affected_rows_as_stored(spark, sf0001, scratch, monkeypatch):
+    """The raw order tables are searched once, not again for every step that needs the affected rows."""
+    raw = {name: table for name, table in raw_tables(spark, sf0001).items() if name in silver.ROLES}
+    places = f"{scratch}/bronze", read_table(spark, sf0001, "category_translation").drop("_id"), f"{scratch}/silver"
+    refresh.refresh_silver(spark, land(spark, raw, f"{scratch}/a"), "a", *places)
+    joined = {}
+    monkeypatch.setattr(refresh, "build_silver", lambda part, *a, **b: joined.update(part) or silver.build_silver(part, *a, **b))
+    new = {"payments": raw["payments"].limit(5).withColumn("payment_sequential", F.lit(99))}
+    refresh.refresh_silver(spark, land(spark, new, f"{scratch}/b"), "b", *places)
+    assert not [f for name in ("orders", "order_items", "payments") for f in joined[name].inputFiles() if "/bronze/" in f]
