@@ -119,6 +119,8 @@ def start_hourly_counts(stream: DataFrame, table_path: str, checkpoint: str,
 
     The counts live in the checkpointed state store (no watermark: a row is
     counted however late it arrives); each batch emits the updated windows.
+    They are at most one row for each hour on the calendar, however many orders come,
+    so a batch writes them as one file, not one for each partition of the state.
     """
     counts = (stream.where(F.col(EVENT_TIME).isNotNull())
               .groupBy(F.window(EVENT_TIME, "1 hour").alias("w"))
@@ -126,7 +128,7 @@ def start_hourly_counts(stream: DataFrame, table_path: str, checkpoint: str,
               .select(F.col("w.start").alias("window_start"), "rows"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, table_path)
+        write_batch(batch.repartition(1), batch_id, table_path)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(emit)
                 .option("checkpointLocation", checkpoint), available_now)
