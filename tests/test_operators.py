@@ -203,6 +203,17 @@ def test_dealing_out_hot_orders_changes_no_row(spark, odd_dir, block):
     assert find_hot_orders(spark, raw) is None
 
 
+def test_hot_orders_are_counted_together_without_a_join(spark):
+    payments = spark.createDataFrame([(i,) for i in ["a", "a", "a", "paid", "paid", None, None, None]], "order_id string")
+    items = spark.createDataFrame([(i,) for i in ["a", "a", "sold", "sold", "one", None, None]], "order_id string")
+    hot = hot_orders(payments, items, 1)
+    # Items without an order id meet no payment, and payments without items make no order hot.
+    assert {tuple(r) for r in hot.collect()} == {("a", 3, 2), ("sold", 1, 2), (None, 1, 2)}
+    assert hot.dtypes == [("order_id", "string"), ("payment_parts", "int"), ("item_parts", "int")]
+    assert hot_orders(payments.limit(0), items.limit(0), 1).isEmpty()
+    assert "Join" not in hot._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_one_order_with_most_rows_is_built_by_many_tasks(spark):
     orders = spark.createDataFrame([("hot", "c"), ("cold", "c")], "order_id string, customer_id string")
     customers = spark.createDataFrame([("c", "SP")], "customer_id string, customer_state string")
